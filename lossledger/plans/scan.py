@@ -23,7 +23,9 @@ from lossledger.operators.tagging import tag_names
 from lossledger.schema import REPORT_COLUMNS, TAG_COLUMNS
 from lossledger.sources.tables import Inputs
 
-_REQUIRED = F.array(*[F.lit(c) for c in REPORT_COLUMNS])
+
+def _required():
+    return F.array(*[F.lit(c) for c in REPORT_COLUMNS])
 
 
 def header_checks(landed_files: DataFrame) -> DataFrame:
@@ -34,8 +36,9 @@ def header_checks(landed_files: DataFrame) -> DataFrame:
     occurring more than once in first-occurrence order. Lists are never NULL.
     """
     header = F.coalesce(F.col("header"), F.array().cast("array<string>"))
-    missing = F.array_except(_REQUIRED, header)
-    extra = F.array_distinct(F.filter(header, lambda h: ~F.array_contains(_REQUIRED, h)))
+    required = _required()
+    missing = F.array_except(required, header)
+    extra = F.array_distinct(F.filter(header, lambda h: ~F.array_contains(required, h)))
     repeated = F.array_distinct(F.filter(header, lambda h: F.size(F.filter(header, lambda g: g == h)) > 1))
     return landed_files.select(
         "landing_id",
