@@ -35,4 +35,4 @@ def date_from_name(name: str | Column) -> Column:
 def valid_date(text: str | Column) -> Column:
     """The text as a DATE when it is a real calendar date in yyyy-MM-dd form."""
     col = F.col(text) if isinstance(text, str) else text
-    return F.when(col.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(col, F.lit("yyyy-MM-dd")))
+    return F.when(col.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(col, "yyyy-MM-dd"))

@@ -131,3 +131,20 @@ def header_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing: required columns missing, unexpected and repeated names, ok."""
     t = Inputs(spark, data_dir)
     return header_checks(t.landed_files).drop("has_required")
+
+
+def static_tag(spark: SparkSession, data_dir: str,
+               aliases: tuple[tuple[str, str], ...] = (("theatre", "conflict"),),
+               constants: tuple[tuple[str, str], ...] = (("source", "staging"),)) -> DataFrame:
+    """Landings that tag successfully, with alias and constant tags after the generated ones.
+
+    ``aliases`` holds (new column, earlier tag) pairs and ``constants`` holds
+    (new column, value) pairs; an alias naming an undefined tag fails.
+    """
+    from lossledger.operators.tagging import AliasTag, ConstantTag
+    t = Inputs(spark, data_dir)
+    extra = tuple(AliasTag(n, s) for n, s in aliases) + tuple(ConstantTag(n, v) for n, v in constants)
+    landings = t.landed_files.select("landing_id", file_name_of("source_file").alias("file_name"))
+    tagged = tag_names(landings, t.name_rules, extra=extra)
+    names = [*TAG_COLUMNS, *[n for n, _ in aliases], *[n for n, _ in constants]]
+    return tagged.where(F.col("tag_error").isNull()).select("landing_id", *names)
