@@ -83,7 +83,16 @@ def lenient_int(c: str | Column) -> Column:
     Surrounding whitespace is allowed; anything else, and values beyond the
     int range, give NULL. ``1.5`` reads as 1, ``1-3`` and ``.5`` as NULL.
     """
-    return F.regexp_extract(_col(c), LENIENT_INT, 1).try_cast("int")
+    return _digits_to_int(F.regexp_extract(_col(c), LENIENT_INT, 1))
+
+
+def _digits_to_int(digits: Column) -> Column:
+    """An extracted digit run as int; '' (no match) becomes NULL before the cast.
+
+    Guarding the cast keeps non-numeric text off the exception path of
+    ``try_cast``, which is far slower than a NULL check.
+    """
+    return F.nullif(digits, F.lit("")).try_cast("int")
 
 
 def trailing_label(c: str | Column) -> Column:
@@ -102,12 +111,12 @@ def labelled_count(c: str | Column, label: str) -> Column:
     NULL when the label is absent, no digits follow it, or the number does not
     fit an int. The label is matched case-sensitively, as a substring.
     """
-    return F.regexp_extract(_col(c), re.escape(label) + r":\s*(\d*)", 1).try_cast("int")
+    return _digits_to_int(F.regexp_extract(_col(c), re.escape(label) + r":\s*(\d*)", 1))
 
 
 def leading_total(c: str | Column) -> Column:
     """The first digit run that is directly followed by a comma, as int."""
-    return F.regexp_extract(_col(c), LEADING_TOTAL, 1).try_cast("int")
+    return _digits_to_int(F.regexp_extract(_col(c), LEADING_TOTAL, 1))
 
 
 def item_status(c: str | Column, literal_one: bool = False) -> Column:
@@ -116,10 +125,19 @@ def item_status(c: str | Column, literal_one: bool = False) -> Column:
     return strip_quoted(trailing_label(delimit_numbers(strip_brackets(c), literal_one=literal_one)))
 
 
+def item_tokens(c: str | Column, literal_one: bool = False) -> Column:
+    """The comma-separated tokens of a loss item's id list, unparsed.
+
+    Explode this and apply ``lenient_int`` to the exploded column: the parse
+    then runs in generated code instead of an interpreted lambda.
+    """
+    cleaned = delimit_numbers(strip_brackets(c), literal_one=literal_one)
+    return split_list(normalize_conjunction(cleaned))
+
+
 def item_ids(c: str | Column, literal_one: bool = False) -> Column:
     """Array of the ids listed in a loss item; NULL entries for bad tokens."""
-    cleaned = delimit_numbers(strip_brackets(c), literal_one=literal_one)
-    return F.transform(split_list(normalize_conjunction(cleaned)), lenient_int)
+    return F.transform(item_tokens(c, literal_one=literal_one), lenient_int)
 
 
 def first_status_word(c: str | Column, words: tuple[str, ...] = SUMMARY_LABELS,

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossledger.functions.text import item_ids, item_status
+from lossledger.functions.text import item_status, item_tokens, lenient_int
 from lossledger.operators.joins import key_lookup
 from lossledger.plans.scan import accepted_landings, accepted_rows, trimmed
 from lossledger.schema import LOSS_ITEM_COLUMNS, TAG_COLUMNS
@@ -30,11 +30,12 @@ def parsed_items(rows: DataFrame, literal_one: bool = False, keep: tuple[str, ..
     base = trimmed(rows.select(*TAG_COLUMNS, *keep, *ITEM_INPUT), ITEM_INPUT)
     with_parts = base.select(
         *TAG_COLUMNS, *keep, "category_name", "type_name",
-        F.explode(item_ids("loss_item", literal_one=literal_one)).alias("loss_id"),
+        F.explode(item_tokens("loss_item", literal_one=literal_one)).alias("_token"),
         item_status("loss_item", literal_one=literal_one).alias("loss_type"),
         F.col("loss_proof").alias("proof"),
     )
-    return with_parts.where(F.col("loss_id").isNotNull())
+    parsed = with_parts.withColumn("loss_id", lenient_int("_token")).where(F.col("loss_id").isNotNull())
+    return parsed.select(*TAG_COLUMNS, *keep, "category_name", "type_name", "loss_id", "loss_type", "proof")
 
 
 def attach_proof_ids(items: DataFrame, dictionary: DataFrame) -> DataFrame:

@@ -93,11 +93,24 @@ def accepted_rows(report_rows: DataFrame, landings: DataFrame) -> DataFrame:
     columns. Repeated rows stay.
     """
     small = broadcast_if_small(landings.select("landing_id", "file_name", *TAG_COLUMNS))
-    rows = report_rows.select("landing_id", *REPORT_COLUMNS)
+    rows = spread(report_rows.select("landing_id", *REPORT_COLUMNS))
     joined = rows.join(small, "landing_id")
     return joined.select(*TAG_COLUMNS, "file_name", "landing_id", *REPORT_COLUMNS)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    Large inputs split into many more partitions than cores and pass
+    unchanged; a small input stored in a few row groups would otherwise
+    leave most cores idle during the parsing that follows.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        return rows.repartition(cores)
+    return rows
+
+
 def rejected_rows(report_rows: DataFrame, status: DataFrame) -> DataFrame:
     """Report rows of landings that are not loaded, with the landing's reason."""
     rejected = broadcast_if_small(status.where(~F.col("accepted")).select("landing_id", "file_name", "reason"))
