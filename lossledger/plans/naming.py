@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from lossledger.functions.text import trim_blank
 from lossledger.plans.context import LoadInput
@@ -23,7 +24,7 @@ from lossledger.plans.history import snapshot_pairs
 PARTY = ("conflict", "party")
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _fold_unicode(names: pd.Series) -> pd.Series:
     """Compatibility-decompose and drop combining marks (Arrow batches, per value)."""
     def fold(v):
@@ -110,3 +111,16 @@ def category_rename_tracking(spark: SparkSession, data_dir: str, min_overlap: fl
             .withColumn("_rank", F.row_number().over(best)).where("_rank = 1")
             .select("as_of", "prev_as_of", *PARTY, "old_name", "new_name",
                     F.col("shared_types").cast("bigint"), F.col("overlap").cast("double")))
+
+
+def type_across_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type names listed under two or more categories of a party (NULL counts as a category)."""
+    rows = LoadInput(spark, data_dir).rows.select(
+        *PARTY, trim_blank("type_name").alias("type_name"), trim_blank("category_name").alias("category_name"))
+    per_cat = (rows.where(F.col("type_name").isNotNull())
+               .groupBy(*PARTY, "type_name", "category_name").agg(F.count(F.lit(1)).alias("_n")))
+    out = per_cat.groupBy(*PARTY, "type_name").agg(
+        F.count(F.lit(1)).alias("_categories"),
+        F.sort_array(F.collect_list("category_name")).alias("categories"),
+        F.sum("_n").cast("bigint").alias("n_rows"))
+    return out.where(F.col("_categories") >= 2).select(*PARTY, "type_name", "categories", "n_rows")

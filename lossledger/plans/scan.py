@@ -161,3 +161,10 @@ def static_tag(spark: SparkSession, data_dir: str,
     tagged = tag_names(landings, t.name_rules, extra=extra)
     names = [*TAG_COLUMNS, *[n for n, _ in aliases], *[n for n, _ in constants]]
     return tagged.where(F.col("tag_error").isNull()).select("landing_id", *names)
+
+
+def landing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landing with tags, whether it is loaded and why not."""
+    t = Inputs(spark, data_dir)
+    return landing_status(t.landed_files, t.name_rules).select(
+        "landing_id", "file_name", "landed_at", *TAG_COLUMNS, "accepted", "reason")
