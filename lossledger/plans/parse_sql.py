@@ -8,7 +8,7 @@ blank, so ``trim(x, ' ')`` is used.
 from lossledger.plans.scan_sql import ACCEPTED_ROWS_CTES
 
 # Category summary rows of the accepted input (tags first, counter dropped).
-SUMMARY_ROWS_CTES = ACCEPTED_ROWS_CTES + r""",
+SUMMARY_TAIL = r""",
 summ_base AS (
   SELECT DISTINCT as_of, conflict, party, trim(category_counter, ' ') AS category_counter,
          trim(category_name, ' ') AS category_name, trim(category_summary, ' ') AS s
@@ -28,11 +28,12 @@ category_counts AS (
          max(abandoned) AS abandoned, max(captured) AS captured, max(total) AS total
   FROM summary_rows GROUP BY ALL
 )"""
+SUMMARY_ROWS_CTES = ACCEPTED_ROWS_CTES + SUMMARY_TAIL
 
 CATEGORY_SUMMARY_SQL = "WITH " + SUMMARY_ROWS_CTES + "\nSELECT * FROM summary_rows"
 
 # Item rows of the accepted input: one per parsed id, proof text trimmed.
-PARSED_ITEMS_CTES = ACCEPTED_ROWS_CTES + r""",
+ITEMS_TAIL = r""",
 item_text AS (
   SELECT as_of, conflict, party, landing_id, trim(category_name, ' ') AS category_name,
          trim(type_name, ' ') AS type_name, trim(loss_proof, ' ') AS proof,
@@ -49,6 +50,9 @@ parsed_items AS (
         FROM item_text)
   WHERE TRY_CAST(regexp_extract(tok, '^\s*([+-]?\d+)(?:\.\d*)?\s*$', 1) AS INTEGER) IS NOT NULL
 )"""
+PARSED_ITEMS_CTES = ACCEPTED_ROWS_CTES + ITEMS_TAIL
+# Both summary rows and item rows over one accepted input.
+SUMMARY_AND_ITEMS_CTES = ACCEPTED_ROWS_CTES + SUMMARY_TAIL + ITEMS_TAIL
 
 # The same with the legacy defect: each short number before whitespace reads '1'.
 LEGACY_ITEMS_CTES = ACCEPTED_ROWS_CTES + r""",
