@@ -1,0 +1,67 @@
+"""Small DataFrame steps the jobs are built from.
+
+Each is one projection, filter or aggregation, so Catalyst merges a chain of
+them into a single stage.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from lossledger.functions.text import trim_blank
+
+
+def trim_all(df: DataFrame) -> DataFrame:
+    """Every column as a string with U+0020 trimmed at both ends (tabs and NBSP stay)."""
+    return df.select(*[trim_blank(c).alias(c) for c in df.columns])
+
+
+def project(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The named columns in the given order; a missing column is an error."""
+    missing = [c for c in columns if c not in df.columns]
+    if missing:
+        raise ValueError(f"columns {missing} are not in the input")
+    return df.select(*columns)
+
+
+def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    """Rename columns, e.g. ``{"loss_proof": "proof"}``."""
+    return df.withColumnsRenamed(dict(mapping))
+
+
+def drop_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Drop columns, for example a natural key once its surrogate key is attached."""
+    return df.drop(*columns)
+
+
+def filter_not_null(df: DataFrame, column: str) -> DataFrame:
+    """Rows whose column has a value."""
+    return df.where(F.col(column).isNotNull())
+
+
+def fill_zero(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """NULL becomes 0 in the given numeric columns only."""
+    return df.fillna(0, subset=list(columns))
+
+
+def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Distinct combinations of the given columns (NULL equal to NULL)."""
+    return df.select(*columns).distinct()
+
+
+def distinct_values(df: DataFrame, column: str) -> DataFrame:
+    """Distinct values of one column, NULL included; never collected."""
+    return df.select(column).distinct()
+
+
+def counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+    """The same rows, counting them as a side effect of whatever action runs next.
+
+    ``observation.get["rows"]`` holds the count once the returned DataFrame
+    has been written or otherwise consumed; no extra pass over the data.
+    """
+    observation = Observation(name)
+    return df.observe(observation, F.count(F.lit(1)).alias("rows")), observation

@@ -16,13 +16,16 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                       upper_bound: DataFrame | None = None) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
 
-    The count is an action over the lookup side only; it is cheap because that
-    side is small by construction, and it is what proves the bound.
+    The bound is proven by counting ``df``, or ``upper_bound`` when given: a
+    table known to have at least as many rows (for example all landings for
+    the accepted ones), whose count is cheaper. Either count is an action over
+    the lookup side only.
     """
-    if df.count() <= max_rows:
+    if (upper_bound if upper_bound is not None else df).count() <= max_rows:
         return F.broadcast(df)
     return df
 

@@ -64,17 +64,19 @@ class ConstantTag:
     value: str
 
 
-def tag_columns(rules: DataFrame) -> list[TagColumn]:
-    """The generated tag columns of a rule table, in rule order.
+def rule_plan(rules: DataFrame) -> tuple[list[TagColumn], list[int]]:
+    """The generated tag columns in rule order, and the distinct match-key lengths.
 
-    Reads one row per (column, method, order), a configuration-sized result.
-    An unknown method, or a column produced by two methods, is an error.
+    One small job reads one row per (column, method, order, key length), a
+    configuration-sized result. An unknown method, or a column produced by two
+    methods, is an error.
     """
-    rows = (rules.select("column_name", "method", "rule_order").distinct()
-            .limit(MAX_TAG_COLUMNS + 1).collect())
-    if len(rows) > MAX_TAG_COLUMNS:
-        raise ValueError(f"more than {MAX_TAG_COLUMNS} tag columns in the rule table")
+    rows = (rules.select("column_name", "method", "rule_order",
+                         F.when((F.col("method") == RESOLVE_METHOD) & (F.length("match_key") > 0),
+                                F.length("match_key")).alias("key_length"))
+            .distinct().limit(MAX_TAG_COLUMNS * MAX_KEY_LENGTHS + 1).collect())
     columns: dict[str, TagColumn] = {}
+    lengths: set[int] = set()
     for r in rows:
         if r["method"] not in KNOWN_METHODS:
             raise ValueError(f"unknown tagging method {r['method']!r} for column {r['column_name']!r}")
@@ -83,15 +85,16 @@ def tag_columns(rules: DataFrame) -> list[TagColumn]:
         prev = columns.get(r["column_name"])
         order = r["rule_order"] if prev is None else min(prev.order, r["rule_order"])
         columns[r["column_name"]] = TagColumn(r["column_name"], r["method"], order)
-    return sorted(columns.values(), key=lambda t: (t.order, t.name))
+        if r["key_length"] is not None:
+            lengths.add(r["key_length"])
+    if len(columns) > MAX_TAG_COLUMNS or len(lengths) > MAX_KEY_LENGTHS:
+        raise ValueError("the rule table has more tag columns or key lengths than a rule table should")
+    return sorted(columns.values(), key=lambda t: (t.order, t.name)), sorted(lengths)
 
 
-def _key_lengths(resolve_rules: DataFrame) -> list[int]:
-    rows = (resolve_rules.select(F.length("match_key").alias("n")).distinct()
-            .limit(MAX_KEY_LENGTHS + 1).collect())
-    if len(rows) > MAX_KEY_LENGTHS:
-        raise ValueError(f"match keys have more than {MAX_KEY_LENGTHS} distinct lengths")
-    return sorted(r["n"] for r in rows)
+def tag_columns(rules: DataFrame) -> list[TagColumn]:
+    """The generated tag columns of a rule table, in rule order."""
+    return rule_plan(rules)[0]
 
 
 def _substrings(name: Column, lengths: list[int]) -> Column:
@@ -109,7 +112,8 @@ def _substrings(name: Column, lengths: list[int]) -> Column:
     return F.array_distinct(F.flatten(F.array(*parts)))
 
 
-def resolve_matches(names: DataFrame, rules: DataFrame, name_col: str = "file_name") -> DataFrame:
+def resolve_matches(names: DataFrame, rules: DataFrame, name_col: str = "file_name",
+                    lengths: list[int] | None = None) -> DataFrame:
     """Per distinct name and resolve column: number of distinct keys found and a label.
 
     Returns ``name_col, column_name, matches, label``; names matching no key
@@ -118,7 +122,8 @@ def resolve_matches(names: DataFrame, rules: DataFrame, name_col: str = "file_na
     resolve = (rules.where((F.col("method") == RESOLVE_METHOD) & F.col("match_key").isNotNull()
                            & (F.length("match_key") > 0))
                .select("column_name", "match_key", "label"))
-    lengths = _key_lengths(resolve)
+    if lengths is None:
+        lengths = rule_plan(rules)[1]
     subs = (names.select(name_col).distinct()
             .select(name_col, F.explode(_substrings(F.col(name_col), lengths)).alias("_sub")))
     hits = subs.join(resolve, subs["_sub"] == resolve["match_key"])
@@ -136,13 +141,13 @@ def tag_names(names: DataFrame, rules: DataFrame, name_col: str = "file_name",
     is NULL when every tag resolves. An alias naming a tag not defined before
     it raises ``ValueError`` when the plan is built.
     """
-    columns = tag_columns(rules)
+    columns, lengths = rule_plan(rules)
     resolve_cols = [t.name for t in columns if t.method == RESOLVE_METHOD]
     name = F.col(name_col)
 
     out = names
     if resolve_cols:
-        matched = resolve_matches(names, rules, name_col)
+        matched = resolve_matches(names, rules, name_col, lengths)
         pivot = matched.groupBy(name_col).agg(*[
             F.max(F.when(F.col("column_name") == c, F.struct("matches", "label"))).alias(f"_m_{c}")
             for c in resolve_cols

@@ -38,7 +38,12 @@ class LoadInput:
     @cached_property
     def rows(self) -> DataFrame:
         """Report rows of accepted landings, tagged, values unchanged."""
-        return accepted_rows(self.tables.report_rows, self.landings)
+        return accepted_rows(self.tables.report_rows, self.landings, self.tables.landed_files)
+
+    @cached_property
+    def parse_rows(self) -> DataFrame:
+        """The accepted rows for per-row parsing: a small scan is spread over all cores."""
+        return accepted_rows(self.tables.report_rows, self.landings, self.tables.landed_files, spread_small=True)
 
     @cached_property
     def snapshots(self) -> DataFrame:
@@ -58,8 +63,8 @@ class LoadInput:
     @cached_property
     def items(self) -> DataFrame:
         """loss_item rows of the accepted input with dictionary proof ids."""
-        return loss_item_rows(self.rows, self.dictionary)
+        return loss_item_rows(self.parse_rows, self.dictionary)
 
     def parsed(self, keep: tuple[str, ...] = ()) -> DataFrame:
         """Item rows before the proof lookup, trimmed proof text in ``proof``."""
-        return parsed_items(self.rows, keep=keep)
+        return parsed_items(self.parse_rows, keep=keep)

@@ -30,7 +30,7 @@ def dictionary_after_load(registry: DataFrame, rows: DataFrame) -> DataFrame:
 def proof_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole proof dictionary after adding the accepted input's new proofs."""
     t = Inputs(spark, data_dir)
-    rows = accepted_rows(t.report_rows, accepted_landings(t.landed_files, t.name_rules))
+    rows = accepted_rows(t.report_rows, accepted_landings(t.landed_files, t.name_rules), t.landed_files)
     return dictionary_after_load(t.proof_registry, rows)
 
 
@@ -67,7 +67,7 @@ def known_proofs_for_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored dictionary entries whose proof occurs, trimmed, in the accepted batch."""
     from lossledger.operators.joins import semi_lookup
     t = Inputs(spark, data_dir)
-    rows = accepted_rows(t.report_rows, accepted_landings(t.landed_files, t.name_rules))
+    rows = accepted_rows(t.report_rows, accepted_landings(t.landed_files, t.name_rules), t.landed_files)
     return semi_lookup(t.proof_registry.select("id", "proof"), rows, "proof", trim_blank("loss_proof"))
 
 

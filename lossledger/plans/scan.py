@@ -86,24 +86,32 @@ def accepted_landings(landed_files: DataFrame, name_rules: DataFrame) -> DataFra
     return status.where("accepted").drop("accepted", "reason")
 
 
-def accepted_rows(report_rows: DataFrame, landings: DataFrame) -> DataFrame:
+def accepted_rows(report_rows: DataFrame, landings: DataFrame, landings_bound: DataFrame | None = None,
+                  spread_small: bool = False) -> DataFrame:
     """Report rows of the given landings, tagged; values unchanged.
 
     Columns: as_of, conflict, party, file_name, landing_id and the seven report
-    columns. Repeated rows stay.
+    columns. Repeated rows stay. ``landings_bound`` is a table with at least as
+    many rows as ``landings`` (all landed files), counted to prove that the
+    landings can be broadcast. ``spread_small`` spreads a scan of few
+    partitions over all cores, for callers that parse every row.
     """
-    small = broadcast_if_small(landings.select("landing_id", "file_name", *TAG_COLUMNS))
-    rows = spread(report_rows.select("landing_id", *REPORT_COLUMNS))
+    small = broadcast_if_small(landings.select("landing_id", "file_name", *TAG_COLUMNS),
+                               upper_bound=landings_bound)
+    rows = report_rows.select("landing_id", *REPORT_COLUMNS)
+    if spread_small:
+        rows = spread(rows)
     joined = rows.join(small, "landing_id")
     return joined.select(*TAG_COLUMNS, "file_name", "landing_id", *REPORT_COLUMNS)
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
+    """Spread rows over all cores when they come in fewer partitions than cores.
 
-    Large inputs split into many more partitions than cores and pass
-    unchanged; a small input stored in a few row groups would otherwise
-    leave most cores idle during the parsing that follows.
+    Used on a plain file scan before per-row regular-expression work; counting
+    the partitions of a scan only lists its files. Large inputs split into
+    many more partitions than cores and pass unchanged; a small input stored
+    in a few row groups would otherwise leave most cores idle while parsing.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.rdd.getNumPartitions() < cores:
@@ -125,7 +133,7 @@ def trimmed(rows: DataFrame, columns=REPORT_COLUMNS) -> DataFrame:
 def snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report rows of valid, current landings with file name and tags."""
     t = Inputs(spark, data_dir)
-    return accepted_rows(t.report_rows, accepted_landings(t.landed_files, t.name_rules))
+    return accepted_rows(t.report_rows, accepted_landings(t.landed_files, t.name_rules), t.landed_files)
 
 
 def loaded_snapshots(landings: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def summary_rows(rows: DataFrame) -> DataFrame:
 def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot and category, the five counts parsed from its summary text."""
     t = Inputs(spark, data_dir)
-    return summary_rows(accepted_rows(t.report_rows, accepted_landings(t.landed_files, t.name_rules)))
+    return summary_rows(accepted_rows(t.report_rows, accepted_landings(t.landed_files, t.name_rules), t.landed_files))
 
 
 def category_counts(summary: DataFrame) -> DataFrame:

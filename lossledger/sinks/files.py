@@ -1,0 +1,70 @@
+"""Writing results to files and tables.
+
+* ``csv_sink`` replaces one CSV folder (header, values untrimmed).
+* ``snapshot_sink`` writes rows partitioned by their tags and replaces only
+  the partitions present in the rows, so writing one snapshot again replaces
+  it and leaves every other snapshot alone. Without tags it writes one
+  unpartitioned folder.
+* ``append_table`` casts rows to a declared schema by column name (omitted
+  columns become NULL, an unknown column is an error) and appends them.
+* ``dual_sink`` sends one result to files and then to a table, computing it
+  once; either target is optional.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from lossledger.sinks.export import CSV_OPTIONS
+
+
+def csv_sink(df: DataFrame, path: str) -> None:
+    """Replace the CSV folder at ``path`` with the rows, with a header line."""
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+
+
+def snapshot_sink(df: DataFrame, path: str, tags: Sequence[str] = (), fmt: str = "parquet") -> None:
+    """Write rows so that only the snapshots (tag values) present are replaced."""
+    writer = df.write.mode("overwrite")
+    if tags:
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*tags)
+    if fmt == "csv":
+        writer = writer.options(**CSV_OPTIONS)
+    writer.format(fmt).save(path)
+
+
+def cast_to_schema(df: DataFrame, schema: StructType) -> DataFrame:
+    """Select and cast by name to ``schema``; missing columns are NULL, unknown ones an error."""
+    unknown = [c for c in df.columns if c not in schema.fieldNames()]
+    if unknown:
+        raise ValueError(f"columns {unknown} are not declared")
+    return df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                       for f in schema.fields])
+
+
+def append_table(df: DataFrame, path: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
+    """Append rows, laid out by the declared schema, to the Parquet table at ``path``."""
+    writer = cast_to_schema(df, schema).write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
+def dual_sink(df: DataFrame, files_path: str | None = None, table_path: str | None = None,
+              schema: StructType | None = None, tags: Sequence[str] = ()) -> None:
+    """Write one result to a file folder and to a table without computing it twice."""
+    if files_path is None and table_path is None:
+        return
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if files_path is not None:
+            snapshot_sink(kept, files_path, tags, fmt="csv")
+        if table_path is not None:
+            append_table(kept, table_path, schema or kept.schema)
+    finally:
+        kept.unpersist()

@@ -1,0 +1,67 @@
+"""Frame steps and file sinks on rows built here, with a round trip through files."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from lossledger.operators.frames import (counted, distinct_rows, distinct_values, drop_columns, fill_zero,
+                                         filter_not_null, project, rename_columns, trim_all)
+from lossledger.sinks.export import read_csv
+from lossledger.sinks.files import append_table, csv_sink, dual_sink, snapshot_sink
+from lossledger.schema import SUMMARY_SCHEMA
+
+
+def test_frame_steps(spark):
+    df = spark.createDataFrame([(" a ", 1, None), ("b", None, 2), (" a ", 1, None)], "x string, y int, z int")
+    assert [r[0] for r in trim_all(df).collect()] == ["a", "b", "a"]
+    assert trim_all(df).schema["y"].dataType.simpleString() == "string"
+    with pytest.raises(ValueError):
+        project(df, ["x", "nope"])
+    assert project(df, ["z", "x"]).columns == ["z", "x"]
+    assert rename_columns(df, {"x": "proof"}).columns == ["proof", "y", "z"]
+    assert drop_columns(df, ["y"]).columns == ["x", "z"]
+    assert filter_not_null(df, "y").count() == 2
+    assert sorted((r["z"], r["y"] or 0) for r in fill_zero(df, ["z"]).collect()) == [(0, 1), (0, 1), (2, 0)]
+    assert fill_zero(df, ["z"]).where("y is null").count() == 1
+    assert distinct_rows(df, ["x", "y"]).count() == 2
+    assert distinct_values(df, "z").count() == 2
+    rows, seen = counted(df, "rows_offered")
+    rows.write.format("noop").mode("overwrite").save()
+    assert seen.get["rows"] == 3
+
+
+def test_snapshot_sink_replaces_only_present_snapshots(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "summary")
+    day1 = spark.createDataFrame([("2030-01-01", "C", "P", "Tanks", 1, 0, 0, 0, 1),
+                                  ("2030-01-02", "C", "P", "Tanks", 2, 0, 0, 0, 2)], SUMMARY_SCHEMA)
+    snapshot_sink(day1, path, ["as_of", "conflict", "party"])
+    again = spark.createDataFrame([("2030-01-02", "C", "P", "Tanks", 5, 0, 0, 0, 5)], SUMMARY_SCHEMA)
+    snapshot_sink(again, path, ["as_of", "conflict", "party"])
+    got = sorted((r["as_of"], r["destroyed"]) for r in spark.read.schema(SUMMARY_SCHEMA).parquet(path).collect())
+    assert got == [("2030-01-01", 1), ("2030-01-02", 5)]
+
+
+def test_csv_round_trip_keeps_blanks_and_nulls(spark, scratch_dir):
+    # Made-up values: a trailing blank, an empty string, a NULL and a quote.
+    df = spark.createDataFrame([("sunk ", "", None, 'a "b"')], "a string, b string, c string, d string")
+    path = os.path.join(scratch_dir, "csv")
+    csv_sink(df, path)
+    back = read_csv(spark, path, df.schema).first()
+    assert tuple(back) == ("sunk ", "", None, 'a "b"')
+
+
+def test_append_and_dual_sink(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "table")
+    df = spark.createDataFrame([("2030-01-01", "Tanks", 3)], "as_of string, category_name string, destroyed int")
+    append_table(df, table, SUMMARY_SCHEMA)
+    append_table(df, table, SUMMARY_SCHEMA)
+    back = spark.read.schema(SUMMARY_SCHEMA).parquet(table)
+    assert back.count() == 2 and back.first()["total"] is None
+    with pytest.raises(ValueError):
+        append_table(df.withColumn("extra", df["destroyed"]), table, SUMMARY_SCHEMA)
+    files = os.path.join(scratch_dir, "files")
+    dual_sink(df, files_path=files, table_path=table, schema=SUMMARY_SCHEMA)
+    assert spark.read.schema(SUMMARY_SCHEMA).parquet(table).count() == 3
+    assert read_csv(spark, files, df.schema).count() == 1
