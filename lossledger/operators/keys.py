@@ -6,7 +6,8 @@ executor is lost) gives every value the same id again:
 
 1. each value is put in one of ``buckets`` hash buckets;
 2. the rows per (group, bucket) are counted — a table of at most
-   groups x buckets rows — and turned into running offsets;
+   groups x buckets rows — and turned into running offsets, first across
+   groups (one row per group) and then across buckets within a group;
 3. within a (group, bucket) the values are numbered in value order.
 
 ``id = start + offset(group, bucket) + number``. Values are distinct, so the
@@ -24,24 +25,37 @@ DEFAULT_BUCKETS = 64
 
 
 def assign_ids(values: DataFrame, value_col: str, start: Column | int, id_col: str = "id",
-               group_col: str | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+               group_col: str | None = None, buckets: int | None = None) -> DataFrame:
     """Number distinct ``value_col`` values from ``start + 1`` upwards.
 
     ``values`` must hold each value once (per group, when ``group_col`` is
     given, and values must then belong to one group). ``start`` is a literal or
     a column, for example the stored maximum id joined onto every row.
     """
+    if buckets is None:
+        # As many buckets as shuffle partitions (at least the default), so the
+        # numbering spreads over the cluster as the data grows.
+        shuffle = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions", str(DEFAULT_BUCKETS)))
+        buckets = max(DEFAULT_BUCKETS, shuffle)
     group = F.col(group_col) if group_col else F.lit(0)
     keyed = values.withColumns({
         "_grp": group,
         "_bucket": F.pmod(F.xxhash64(F.col(value_col)), F.lit(buckets)),
     })
     counts = keyed.groupBy("_grp", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # The count table has at most groups x buckets rows, so the running sum
-    # over it is cheap; its size does not grow with the values.
-    running = Window.orderBy("_grp", "_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_grp", "_bucket", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
-    numbered = keyed.join(F.broadcast(offsets), ["_grp", "_bucket"])
+    # Offsets in two levels: groups in order (one row per group, so the
+    # unpartitioned running sum sees only as many rows as there are groups),
+    # then buckets within a group (a running sum partitioned by group).
+    group_sizes = counts.groupBy("_grp").agg(F.sum("_n").alias("_group_n"))
+    before_group = Window.orderBy("_grp").rowsBetween(Window.unboundedPreceding, -1)
+    group_offsets = group_sizes.select(
+        "_grp", F.coalesce(F.sum("_group_n").over(before_group), F.lit(0)).alias("_group_offset"))
+    before_bucket = Window.partitionBy("_grp").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    in_group = F.coalesce(F.sum("_n").over(before_bucket), F.lit(0)).alias("_in_group")
+    offsets = (counts.select("_grp", "_bucket", in_group)
+               .join(group_offsets, "_grp")
+               .select("_grp", "_bucket", (F.col("_group_offset") + F.col("_in_group")).alias("_offset")))
+    numbered = keyed.join(offsets, ["_grp", "_bucket"])
     within = Window.partitionBy("_grp", "_bucket").orderBy(F.col(value_col))
     start_col = start if isinstance(start, Column) else F.lit(start)
     new_id = (start_col.cast("bigint") + F.col("_offset") + F.row_number().over(within)).cast("bigint")
@@ -61,7 +75,7 @@ def new_values(candidates: DataFrame, stored: DataFrame, value_col: str, stored_
 
 
 def extend_dictionary(stored: DataFrame, candidates: DataFrame, value_col: str = "proof",
-                      id_col: str = "id", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                      id_col: str = "id", buckets: int | None = None) -> DataFrame:
     """The stored dictionary plus every new candidate value under a new id.
 
     ``stored`` has ``id_col, value_col`` (NULL values are dropped);
