@@ -35,8 +35,8 @@ def assign_ids(values: DataFrame, value_col: str, start: Column | int, id_col: s
     if buckets is None:
         # As many buckets as shuffle partitions (at least the default), so the
         # numbering spreads over the cluster as the data grows.
-        shuffle = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions", str(DEFAULT_BUCKETS)))
-        buckets = max(DEFAULT_BUCKETS, shuffle)
+        shuffle = values.sparkSession.conf.get("spark.sql.shuffle.partitions", str(DEFAULT_BUCKETS))
+        buckets = max(DEFAULT_BUCKETS, int(shuffle) if shuffle.isdigit() else DEFAULT_BUCKETS)
     group = F.col(group_col) if group_col else F.lit(0)
     keyed = values.withColumns({
         "_grp": group,
