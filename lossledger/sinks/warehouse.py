@@ -173,7 +173,7 @@ class Warehouse:
         data_cols = [f for f in SCHEMAS[table].fields if f.name not in TAG_COLUMNS]
         select = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
         for as_of, conflict, party in snapshots:
-            spec = ", ".join(f"{c} = {_sql_str(v)}" for c, v in zip(TAG_COLUMNS, (as_of, conflict, party)))
+            spec = ", ".join(f"{c} = {sql_string_literal(v)}" for c, v in zip(TAG_COLUMNS, (as_of, conflict, party)))
             self.spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) SELECT {select} WHERE false")
 
     def replace_snapshots(self, table: str, rows: DataFrame, snapshots: DataFrame) -> None:
@@ -273,7 +273,8 @@ class Warehouse:
         return counted
 
 
-def _sql_str(v: str | None) -> str:
+def sql_string_literal(v: str | None) -> str:
+    """A value as a Spark SQL string literal (NULL for None)."""
     if v is None:
         return "NULL"
     return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
