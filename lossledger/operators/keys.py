@@ -43,18 +43,21 @@ def assign_ids(values: DataFrame, value_col: str, start: Column | int, id_col: s
         "_bucket": F.pmod(F.xxhash64(F.col(value_col)), F.lit(buckets)),
     })
     counts = keyed.groupBy("_grp", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # Offsets in two levels: groups in order (one row per group, so the
-    # unpartitioned running sum sees only as many rows as there are groups),
-    # then buckets within a group (a running sum partitioned by group).
-    group_sizes = counts.groupBy("_grp").agg(F.sum("_n").alias("_group_n"))
-    before_group = Window.orderBy("_grp").rowsBetween(Window.unboundedPreceding, -1)
-    group_offsets = group_sizes.select(
-        "_grp", F.coalesce(F.sum("_group_n").over(before_group), F.lit(0)).alias("_group_offset"))
     before_bucket = Window.partitionBy("_grp").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     in_group = F.coalesce(F.sum("_n").over(before_bucket), F.lit(0)).alias("_in_group")
-    offsets = (counts.select("_grp", "_bucket", in_group)
-               .join(group_offsets, "_grp")
-               .select("_grp", "_bucket", (F.col("_group_offset") + F.col("_in_group")).alias("_offset")))
+    bucket_offsets = counts.select("_grp", "_bucket", in_group)
+    if group_col is None:
+        offsets = bucket_offsets.withColumnRenamed("_in_group", "_offset")
+    else:
+        # Offsets in two levels: groups in order (one row per group, so the
+        # unpartitioned running sum sees only as many rows as there are
+        # groups), then buckets within a group (partitioned by group).
+        group_sizes = counts.groupBy("_grp").agg(F.sum("_n").alias("_group_n"))
+        before_group = Window.orderBy("_grp").rowsBetween(Window.unboundedPreceding, -1)
+        group_offsets = group_sizes.select(
+            "_grp", F.coalesce(F.sum("_group_n").over(before_group), F.lit(0)).alias("_group_offset"))
+        offsets = (bucket_offsets.join(group_offsets, "_grp")
+                   .select("_grp", "_bucket", (F.col("_group_offset") + F.col("_in_group")).alias("_offset")))
     numbered = keyed.join(offsets, ["_grp", "_bucket"])
     within = Window.partitionBy("_grp", "_bucket").orderBy(F.col(value_col))
     start_col = start if isinstance(start, Column) else F.lit(start)
