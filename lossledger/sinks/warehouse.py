@@ -5,13 +5,14 @@ Layout under a warehouse root (a shared folder every executor can reach):
 * ``summary`` and ``loss_item`` are partitioned by ``as_of``, then
   ``conflict`` and ``party``, so one snapshot is one partition directory and a
   reload replaces exactly that directory (dynamic partition overwrite);
-  reading one date prunes to its directory. Within a date, rows are range
-  partitioned and sorted by the lookup columns (category, type, status), so
-  Parquet min/max statistics skip row groups for lookups by those columns.
+  reading one date prunes to its directory. Rows are rebalanced per snapshot
+  (a large one split over several tasks) and sorted by the lookup columns
+  (category, type, status), so Parquet min/max statistics skip row groups
+  for lookups by those columns.
 * ``proofs`` is unpartitioned and append-only: new ids are appended, stored
   ids never change.
-* ``_tables/<name>`` holds one JSON document recording the table's declared
-  schema, partitioning, clustering, index columns and constraints.
+* ``_tables/<name>.json`` records the table's declared schema, partitioning,
+  clustering, index columns and constraints.
 
 A load writes the dictionary first, then the fact tables. Each write is one
 Spark job whose output commits per partition, so a stopped load leaves every
@@ -96,8 +97,29 @@ class Warehouse:
             "declarations": declarations or [],
         }
         text = json.dumps(meta, indent=2, sort_keys=True)
-        self.spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(
-            f"{self.root}/_tables/{table}")
+        # One small document: written through the file system API, no Spark job.
+        path, fs = self._fs(f"{self.root}/_tables/{table}.json")
+        out = fs.create(path, True)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+
+    def metadata(self, table: str) -> dict:
+        """The recorded layout and declarations of a table."""
+        path, fs = self._fs(f"{self.root}/_tables/{table}.json")
+        stream = fs.open(path)
+        try:
+            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            lines = []
+            line = reader.readLine()
+            while line is not None:
+                lines.append(line)
+                line = reader.readLine()
+        finally:
+            stream.close()
+        return json.loads("\n".join(lines))
 
     def create_missing(self, schemas: dict[str, StructType] | None = None,
                        declarations: dict[str, list[dict]] | None = None) -> list[str]:
@@ -142,12 +164,13 @@ class Warehouse:
     def _write_fact(self, table: str, df: DataFrame, mode: str = "overwrite") -> None:
         """Write fact rows; with ``overwrite`` only the snapshots present are replaced.
 
-        Rows are range partitioned on the tags and lookup columns, so one
-        large snapshot is written by many tasks, and sorted within each task
-        for tight Parquet statistics.
+        Rows are rebalanced on the tags: adaptive execution splits a large
+        snapshot over several tasks and merges small ones, without the extra
+        pass over the input that sampling range boundaries would cost. Each
+        task sorts by the lookup columns for tight Parquet statistics.
         """
         order = [*TAG_COLUMNS, *CLUSTER_COLUMNS[table]]
-        laid_out = self._cast(table, df).repartitionByRange(*order).sortWithinPartitions(*order)
+        laid_out = self._cast(table, df).hint("rebalance", *TAG_COLUMNS).sortWithinPartitions(*order)
         (laid_out.write.mode(mode).option("partitionOverwriteMode", "dynamic")
          .partitionBy(*TAG_COLUMNS).parquet(self.path(table)))
 
@@ -231,7 +254,7 @@ class Warehouse:
         if stop_after == "summary":
             raise LoadInterrupted("stopped after the summary step")
 
-        items = loss_item_rows(rows, self.dictionary())
+        items = loss_item_rows(load_input.parse_rows, self.dictionary())
         self.replace_snapshots("loss_item", items, snapshots)
         report.steps.append("loss_item")
         report.loaded_snapshots = snapshots
