@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lossledger.functions.text import trim_blank
+from lossledger.operators.joins import broadcast_if_small
 from lossledger.operators.keys import assign_ids, max_id
 from lossledger.plans.context import LoadInput
 from lossledger.schema import TAG_COLUMNS
@@ -32,13 +33,15 @@ def dictionary_replay_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     load = LoadInput(spark, data_dir)
     registry = load.tables.proof_registry
     stored = registry.where(F.col("proof").isNotNull()).select("id", "proof")
-    steps = step_ranks(load.snapshots)
+    # One step per loaded snapshot: never more rows than landings, which is
+    # the bound checked before broadcasting.
+    steps = broadcast_if_small(step_ranks(load.snapshots), upper_bound=load.tables.landed_files)
     cited = (load.rows.select(*TAG_COLUMNS, trim_blank("loss_proof").alias("proof"))
              .where(F.col("proof").isNotNull())
-             .join(F.broadcast(steps), list(TAG_COLUMNS))
+             .join(steps, list(TAG_COLUMNS))
              .groupBy("proof").agg(F.min("step").alias("step")))
     fresh = cited.join(stored.select("proof"), "proof", "left_anti")
     numbered = assign_ids(fresh, "proof", max_id(registry), group_col="step")
-    first = numbered.join(F.broadcast(steps.select("step", "as_of")), "step")
+    first = numbered.join(steps.select("step", "as_of"), "step")
     return (stored.select("id", "proof", F.lit(None).cast("string").alias("first_as_of"))
             .unionByName(first.select("id", "proof", F.col("as_of").alias("first_as_of"))))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from lossledger.plans.naming import category_rename_tracking, name_key, type_name_normalization
 
