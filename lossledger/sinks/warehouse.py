@@ -25,9 +25,10 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,6 +36,8 @@ from lossledger.schema import (LOSS_ITEM_INDEX_COLUMNS, LOSS_ITEM_SCHEMA, PROOFS
                                TAG_COLUMNS)
 
 FACT_TABLES = ("summary", "loss_item")
+# Largest number of snapshots one load may replace (the driver holds their tags).
+MAX_SNAPSHOTS_PER_LOAD = 1_000_000
 SCHEMAS = {"summary": SUMMARY_SCHEMA, "proofs": PROOFS_SCHEMA, "loss_item": LOSS_ITEM_SCHEMA}
 PARTITION_COLUMNS = {"summary": TAG_COLUMNS, "loss_item": TAG_COLUMNS, "proofs": ()}
 CLUSTER_COLUMNS = {"summary": ("category_name",), "loss_item": ("category_name", "type_name", "loss_type"),
@@ -161,18 +164,28 @@ class Warehouse:
         return df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
                            for f in schema.fields])
 
-    def _write_fact(self, table: str, df: DataFrame, mode: str = "overwrite") -> None:
+    def _write_fact(self, table: str, df: DataFrame, mode: str = "overwrite") -> set[tuple]:
         """Write fact rows; with ``overwrite`` only the snapshots present are replaced.
 
         Rows are rebalanced on the tags: adaptive execution splits a large
         snapshot over several tasks and merges small ones, without the extra
         pass over the input that sampling range boundaries would cost. Each
         task sorts by the lookup columns for tight Parquet statistics.
+        Returns the snapshots written, observed by the write job itself.
         """
         order = [*TAG_COLUMNS, *CLUSTER_COLUMNS[table]]
-        laid_out = self._cast(table, df).hint("rebalance", *TAG_COLUMNS).sortWithinPartitions(*order)
+        written = Observation(f"snapshots_written_{table}_{uuid.uuid4().hex[:8]}")
+        observed = self._cast(table, df).observe(written, F.collect_set(F.struct(*TAG_COLUMNS)).alias("tags"))
+        laid_out = observed.hint("rebalance", *TAG_COLUMNS).sortWithinPartitions(*order)
         (laid_out.write.mode(mode).option("partitionOverwriteMode", "dynamic")
          .partitionBy(*TAG_COLUMNS).parquet(self.path(table)))
+        try:
+            return {tuple(r) for r in written.get.get("tags", [])}
+        except Exception:
+            # The metric is missing when the plan was optimised away (no rows
+            # to write); asking the rows directly is then cheap.
+            tags = df.select(*TAG_COLUMNS).distinct().limit(MAX_SNAPSHOTS_PER_LOAD + 1).collect()
+            return {tuple(r) for r in tags}
 
     def _catalog_name(self, table: str) -> str:
         name = f"lossledger_{self._tag}_{table}"
@@ -188,7 +201,8 @@ class Warehouse:
         """Empty the partitions of snapshots that a load replaced with no rows.
 
         A static partition overwrite with an empty query removes exactly that
-        snapshot's partition; this runs only for snapshots loaded empty.
+        snapshot's rows (and does nothing when none are stored); this runs only
+        for snapshots loaded empty.
         """
         if not snapshots:
             return
@@ -202,15 +216,16 @@ class Warehouse:
     def replace_snapshots(self, table: str, rows: DataFrame, snapshots: DataFrame) -> None:
         """Make ``rows`` the whole content of every snapshot in ``snapshots``.
 
-        Snapshots with rows are replaced by one dynamic-overwrite job; loaded
-        snapshots without rows that still have stored rows are cleared.
+        Snapshots with rows are replaced by one dynamic-overwrite job, which
+        also reports the snapshots it wrote; loaded snapshots it did not write
+        are cleared. The loaded snapshots are at most one per landing and are
+        read once, under a bound.
         """
-        self._write_fact(table, rows)
-        stored = self.read(table).select(*TAG_COLUMNS).distinct()
-        present = rows.select(*TAG_COLUMNS).distinct()
-        empty = (snapshots.join(present, list(TAG_COLUMNS), "left_anti")
-                 .join(stored, list(TAG_COLUMNS), "left_semi"))
-        self.clear_snapshots(table, [tuple(r) for r in empty.collect()])
+        written = self._write_fact(table, rows)
+        loaded = snapshots.select(*TAG_COLUMNS).distinct().limit(MAX_SNAPSHOTS_PER_LOAD + 1).collect()
+        if len(loaded) > MAX_SNAPSHOTS_PER_LOAD:
+            raise ValueError(f"more than {MAX_SNAPSHOTS_PER_LOAD} snapshots in one load; load in parts")
+        self.clear_snapshots(table, sorted({tuple(r) for r in loaded} - written))
 
     def append_proofs(self, new_entries: DataFrame) -> int:
         """Append new dictionary entries; returns how many were written."""
