@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import filterfalse
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -34,11 +36,20 @@ class BatchCounter:
     def __init__(self, path: str):
         self.tokenizer = load_tokenizer(path)
         self.lengths = Remembered(lambda piece: len(self.tokenizer.encode(piece, add_special_tokens=False)))
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile(f"({'|'.join(special) or '(?!)'})")
+
+    def cut(self, text: str) -> list[str]:
+        """Pieces that are encoded apart from each other; a special token ends the text before it."""
+        parts = self.special.split(text)
+        if len(parts) == 1:
+            return BYTE_LEVEL_PIECES.findall(text)
+        return [piece for i, part in enumerate(parts) for piece in ([part] if i % 2 else BYTE_LEVEL_PIECES.findall(part))]
 
     def __call__(self, texts: list[str]) -> list[int]:
         self.lengths.trim()
-        cut = [BYTE_LEVEL_PIECES.findall(text) for text in texts]
-        new = list(set().union(*cut).difference(self.lengths))
+        cut = [self.cut(text) for text in texts]
+        new = list(filterfalse(self.lengths.__contains__, set().union(*cut)))
         self.lengths.update(zip(new, map(len, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
         return [sum(map(self.lengths.__getitem__, pieces)) for pieces in cut]
 
