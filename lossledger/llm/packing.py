@@ -18,6 +18,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -38,24 +39,41 @@ class WordEncoder:
     """Token ids of texts for a vocabulary that drops white space and case, as little-endian 32-bit ids.
 
     Such a vocabulary encodes what stands between two blanks or line breaks on
-    its own, and a word apart from the marks after it, so each distinct
-    lower-case word is encoded once.
+    its own, and a word apart from the marks after it. So each distinct
+    lower-case word is encoded once, and a text's new words are encoded together:
+    the last token of a word is marked as such, which tells where each ends.
     """
 
     def __init__(self, path: str):
         self.tokenizer = load_tokenizer(path)
         self.ids = Remembered(self._encode)
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _encode(self, piece: str) -> bytes:
-        if (parts := _WORD_AND_MARKS.fullmatch(piece)) and "<|" not in piece:
+        if parts := _WORD_AND_MARKS.fullmatch(piece):
             word, marks = parts[1].lower(), parts[2]
-            if marks or word != piece:
+            if "<|" not in marks and (marks or word != piece):
                 return self.ids[word] + (self.ids[marks] if marks else b"")
-        return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+        return self._ids(piece).tobytes()
+
+    def _learn_words(self, pieces: set[str]) -> None:
+        found = map(_WORD_AND_MARKS.fullmatch, filterfalse(self.ids.__contains__, pieces))
+        words = [w for w in {m[1].lower() for m in found if m} if w not in self.ids and w not in self.ids.older]
+        if words:
+            ids = self._ids(" ".join(words))
+            data, stops = ids.tobytes(), (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+            self.ids.update(zip(words, map(data.__getitem__, map(slice, [0, *stops], stops)), strict=True))
 
     def __call__(self, text: str) -> bytes:
         self.ids.trim()
-        return b"".join(map(self.ids.__getitem__, text.replace("\n", " ").split(" ")))
+        pieces = text.replace("\n", " ").split(" ")
+        self._learn_words(set(pieces))
+        return b"".join(map(self.ids.__getitem__, pieces))
 
 
 @lru_cache(maxsize=2)

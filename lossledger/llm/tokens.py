@@ -12,7 +12,7 @@ import re
 from functools import lru_cache
 
 #: Distinct pieces a worker remembers before it lets go of those not met lately.
-REMEMBERED_PIECES = 300_000
+REMEMBERED_PIECES = 400_000
 
 # Unicode white space, as the vocabularies' split patterns see it. Python's \s
 # also holds the separators U+001C-U+001F, which they treat as symbols.
