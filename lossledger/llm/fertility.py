@@ -13,14 +13,13 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossledger.llm.tokens import Remembered, vocabulary_path
+from lossledger.llm.tokens import Remembered, vocabulary_path, worker_tool
 
 
 @dataclass(frozen=True)
@@ -93,11 +92,6 @@ class FertilityMeter:
         return *stats, chars / len(ids), float(self.is_byte[ids].mean()), float(-np.log2(share @ share))
 
 
-@lru_cache(maxsize=2)
-def _meter(path: str) -> FertilityMeter:
-    return FertilityMeter(path)
-
-
 def _band(text: str, language: str | None, bands: Mapping[str, Band], scripts: Mapping[str, Band]) -> Band:
     if language in bands:
         return bands[language]
@@ -135,7 +129,7 @@ def judge_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str
     types = [*[pa.int64()] * 5, *[pa.float64()] * 3, *[pa.bool_()] * 2]
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        meter = _meter(vocabulary_path(vocabulary, folder))
+        meter = worker_tool(FertilityMeter, vocabulary_path(vocabulary, folder))
         for batch in batches:
             found = list(zip(*_judged(batch.column(1), batch.column(2), meter, bands, scripts))) or [()] * len(types)
             yield pa.RecordBatch.from_arrays(
@@ -153,7 +147,7 @@ def keep_good_documents(documents: DataFrame, text_col: str = "text", lang_col:
     text_at, lang_at = documents.columns.index(text_col), documents.columns.index(lang_col)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        meter = _meter(vocabulary_path(vocabulary, folder))
+        meter = worker_tool(FertilityMeter, vocabulary_path(vocabulary, folder))
         for batch in batches:
             verdicts = _judged(batch.column(text_at), batch.column(lang_at), meter, bands, scripts)
             yield batch.filter(pa.array([kept for *_, kept in verdicts], pa.bool_()))

@@ -17,8 +17,6 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +24,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossledger.llm.tokens import Remembered, load_tokenizer, vocabulary_path
+from lossledger.llm.tokens import Remembered, load_tokenizer, vocabulary_path, worker_tool
+
+#: Pieces handed to Spark at once.
+FLUSHED_ROWS = 1_000
 
 PIECE_SCHEMA = ("start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
@@ -55,32 +56,28 @@ class WordEncoder:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _encode(self, piece: str) -> bytes:
-        if parts := _WORD_AND_MARKS.fullmatch(piece):
-            word, marks = parts[1].lower(), parts[2]
-            if "<|" not in marks and (marks or word != piece):
-                return self.ids[word] + (self.ids[marks] if marks else b"")
         return self._ids(piece).tobytes()
 
-    def _learn_words(self, pieces: set[str]) -> None:
-        found = map(_WORD_AND_MARKS.fullmatch, filterfalse(self.ids.__contains__, pieces))
-        words = [w for w in {m[1].lower() for m in found if m} if w not in self.ids and w not in self.ids.older]
+    def _learn(self, pieces: set[str]) -> None:
+        """Encode the new pieces that are a word with marks after it; others are encoded when met."""
+        known, older = self.ids, self.ids.older
+        found = [(p, m[1].lower(), m[2]) for p in pieces
+                 if p not in known and p not in older and (m := _WORD_AND_MARKS.fullmatch(p)) and "<|" not in m[2]]
+        words = [w for w in {w for _, w, _ in found} if w not in known and w not in older]
         if words:
             ids = self._ids(" ".join(words))
             data, stops = ids.tobytes(), (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
-            self.ids.update(zip(words, map(data.__getitem__, map(slice, [0, *stops], stops)), strict=True))
+            known.update(zip(words, map(data.__getitem__, map(slice, [0, *stops], stops)), strict=True))
+        for piece, word, marks in found:
+            known[piece] = known[word] + known[marks] if marks else known[word]
 
     def __call__(self, text: str) -> bytes:
         self.ids.trim()
         pieces = text.replace("\n", " ").split(" ")
-        self._learn_words(set(pieces))
+        self._learn(set(pieces))
         return b"".join(map(self.ids.__getitem__, pieces))
 
 
-@lru_cache(maxsize=2)
-def _encoder(path: str) -> WordEncoder:
-    return WordEncoder(path)
-
-
 class SumOfSquaresPacker:
     """Places pieces into windows of ``size`` tokens; yields windows as lists of pieces when they close.
 
@@ -179,7 +176,7 @@ def pack_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, packer = _encoder(vocabulary_path(vocabulary, folder)), SumOfSquaresPacker(size)
+        encode, packer = worker_tool(WordEncoder, vocabulary_path(vocabulary, folder)), SumOfSquaresPacker(size)
         next_id = TaskContext.get().partitionId() << 40
         rows: list[tuple] = []
         held: list[bytes] = []
@@ -213,7 +210,8 @@ def pack_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str =
                 ids = encode(text.as_py() or "") + end
                 for window in packer.place((doc, len(ids) // 4), ids):
                     add(window)
-            yield flush()
+                if len(rows) >= FLUSHED_ROWS:
+                    yield flush()
         if id_type is not None:
             for window in packer.finish():
                 add(window)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import filterfalse
 
 import pyarrow as pa
@@ -12,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossledger.llm.tokens import BYTE_LEVEL_PIECES, Remembered, load_tokenizer, vocabulary_path
+from lossledger.llm.tokens import BYTE_LEVEL_PIECES, Remembered, load_tokenizer, vocabulary_path, worker_tool
 
 #: Bytes of text cut and encoded at once; a longer text makes a batch of its own.
 BATCH_BYTES = 4 << 20
@@ -54,11 +53,6 @@ class BatchCounter:
         return [sum(map(self.lengths.__getitem__, pieces)) for pieces in cut]
 
 
-@lru_cache(maxsize=2)
-def _counter(path: str) -> BatchCounter:
-    return BatchCounter(path)
-
-
 def count_tokens(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  vocabulary: str = "byte_bpe_50k.json", folder: str | None = None) -> DataFrame:
     """``id_col, n_bytes, n_tokens`` of every row of ``documents``.
@@ -71,7 +65,7 @@ def count_tokens(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
     kind = documents.schema[id_col].dataType.simpleString()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = _counter(vocabulary_path(vocabulary, folder))
+        counter = worker_tool(BatchCounter, vocabulary_path(vocabulary, folder))
         for batch in batches:
             texts = batch.column(1)
             for start, stop in byte_balanced(texts):

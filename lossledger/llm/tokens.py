@@ -12,7 +12,7 @@ import re
 from functools import lru_cache
 
 #: Distinct pieces a worker remembers before it lets go of those not met lately.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 500_000
 
 # Unicode white space, as the vocabularies' split patterns see it. Python's \s
 # also holds the separators U+001C-U+001F, which they treat as symbols.
@@ -27,7 +27,12 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
+def worker_tool(kind: type, path: str):
+    """``kind(path)``, kept by the Python worker until it needs another one, so that one set of pieces is held."""
+    return kind(path)
+
+
 def load_tokenizer(path: str):
     """The tokenizer of a .json file, with neither truncation nor padding."""
     from tokenizers import Tokenizer
