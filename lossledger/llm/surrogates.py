@@ -179,8 +179,10 @@ class Surrogates:
                 value = re.split("[ -]", value)[0]
                 if not value[0].isupper():
                     continue
-            if kind == "phone" and digits < 9 or kind == "iban" and not iban_valid(value.replace(" ", "")):
-                continue
+            if (kind == "phone" and (digits < 9 or " " in value and not re.search(r"[+(]", value))
+                    or kind == "card" and not value.isdigit() and not luhn_valid(re.sub(r"\D", "", value))
+                    or kind == "iban" and not iban_valid(value.replace(" ", ""))):
+                continue  # rows of plain numbers look alike
             found.append((match.start(kind), match.start(kind) + len(value), kind))
         # A person named once with a title is also meant where the name stands alone.
         names = {w for a, b, kind in found if kind == "name" for w in re.split("[ -]", text[a:b]) if len(w) > 2}
