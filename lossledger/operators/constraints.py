@@ -58,10 +58,10 @@ def insert_or_ignore(batch: DataFrame, target: DataFrame, unique: Sequence[str]
                      not_null: Sequence[str] = (), order_by: Sequence[str] | None = None) -> DataFrame:
     """The batch rows an insert-or-ignore would keep, in target column layout.
 
-    Rows with a NULL in a ``not_null`` column are dropped. For each unique
-    column in turn, rows whose value is already stored are dropped and, among
-    batch rows sharing a value, the first by ``order_by`` (default: all
-    columns) is kept. NULL values never collide. Spark has no row order, so
+    Rows with a NULL in a ``not_null`` column are dropped. Rows with a
+    stored value in any unique column are dropped. Then, for each unique column
+    in turn, of the batch rows sharing a value the first by ``order_by`` (default:
+    all columns) is kept. NULL values never collide. Spark has no row order, so
     "first" is this explicit ordering.
     """
     out = batch
@@ -71,13 +71,14 @@ def insert_or_ignore(batch: DataFrame, target: DataFrame, unique: Sequence[str]
     order = list(order_by or cols)
     for c in unique:
         stored = target.select(F.col(c).alias("_stored")).where(F.col("_stored").isNotNull())
-        fresh = out.join(stored, out[c] == stored["_stored"], "left_anti")
+        out = out.join(stored, out[c] == stored["_stored"], "left_anti")
+    for c in unique:
         # The first row per value is a minimum over (order, row): an aggregation
         # with map-side partial results, so a value repeated by a large share
         # of the batch does not land in one task.
         ranked = F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)],
                           F.struct(*cols).alias("_row"))
-        firsts = (fresh.where(F.col(c).isNotNull()).groupBy(c).agg(F.min(ranked).alias("_best"))
+        firsts = (out.where(F.col(c).isNotNull()).groupBy(c).agg(F.min(ranked).alias("_best"))
                   .select(*[F.col(f"_best._row.{x}").alias(x) for x in cols]))
-        out = fresh.where(F.col(c).isNull()).select(*cols).unionByName(firsts)
+        out = out.where(F.col(c).isNull()).select(*cols).unionByName(firsts)
     return out

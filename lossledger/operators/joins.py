@@ -1,10 +1,7 @@
-"""Join helpers: size-checked broadcast, lookups by key, semi joins.
+"""Lookups by key and semi joins.
 
-A lookup table such as the accepted landings or the rule set grows with the
-number of files or conflicts, not with the report rows. It is broadcast only
-after its row count has been checked against a bound; beyond the bound the
-join stays a shuffle join, which adaptive execution can still split when a
-single key is hot.
+No side is forced to be broadcast: adaptive execution does so where the real
+size of a side allows it, and splits the partitions of a hot key otherwise.
 """
 
 from __future__ import annotations
@@ -12,28 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count of a lookup table that is broadcast to every executor.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
-                       upper_bound: DataFrame | None = None) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
-
-    The bound is proven by counting ``df``, or ``upper_bound`` when given: a
-    table known to have at least as many rows (for example all landings for
-    the accepted ones), whose count is cheaper. Either count is an action over
-    the lookup side only.
-    """
-    if (upper_bound if upper_bound is not None else df).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def semi_lookup(stored: DataFrame, batch: DataFrame, stored_key: str, batch_key: str | Column) -> DataFrame:
     """Whole ``stored`` rows whose key occurs in a batch column; NULL never matches."""
     keys = batch.select((F.col(batch_key) if isinstance(batch_key, str) else batch_key).alias("_lookup_key"))
-    keys = keys.where(F.col("_lookup_key").isNotNull())
+    keys = keys.where(F.col("_lookup_key").isNotNull()).distinct()  # a key may hold a large share of the rows
     return stored.join(keys, stored[stored_key] == keys["_lookup_key"], "left_semi")
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from lossledger.operators.constraints import (foreign_key_violations, key_violations,
                                               not_null_violations, unique_violations)
-from lossledger.sinks.specs import MAX_SPEC_ROWS
 from lossledger.sources.tables import Inputs
 
 # Which input table holds the stored rows of each declared output table.
@@ -33,11 +32,8 @@ def check_not_null(spark: SparkSession, data_dir: str,
 
 def _declared(specs: DataFrame, flag: str) -> list:
     """The (table, column, ...) declarations with a flag set: a specification-sized read."""
-    rows = (specs.where(F.col(flag)).select("table_name", "column_name", "references_table", "references_column")
-            .limit(MAX_SPEC_ROWS + 1).collect())
-    if len(rows) > MAX_SPEC_ROWS:
-        raise ValueError("table specification is larger than a specification should be")
-    return rows
+    return (specs.where(F.col(flag)).select("table_name", "column_name", "references_table", "references_column")
+            .collect())
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +68,7 @@ def declared_foreign_keys(specs: DataFrame) -> list[tuple[str, str, str, str]]:
     """(table, column, parent table, parent column) of every declared foreign key."""
     rows = (specs.where(F.col("references_table").isNotNull() | F.col("references_column").isNotNull())
             .select("table_name", "column_name", "references_table", "references_column").distinct()
-            .limit(MAX_SPEC_ROWS + 1).collect())
+            .collect())
     keys = []
     for r in rows:
         shipped = SHIPPED_FOREIGN_KEYS.get((r["table_name"], r["column_name"]), (None, None))

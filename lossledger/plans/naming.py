@@ -12,6 +12,9 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -39,10 +42,12 @@ def name_key(c: str | Column) -> Column:
     """Matching key of a name: Unicode-folded, lower-cased, only letters and digits kept.
 
     ``Mivor-13M``, `` mivor 13m`` and ``Mívor‐13M`` share the key ``mivor13m``.
+    What stands between two digits becomes a dot, so ``1.1`` is not ``11``.
     """
     col = F.col(c) if isinstance(c, str) else c
     folded = _fold_unicode(col)
-    return F.nullif(F.regexp_replace(F.lower(folded), r"[^\p{L}\p{N}]+", ""), F.lit(""))
+    apart = F.regexp_replace(F.lower(folded), r"(?<=\p{N})[^\p{L}\p{N}]+(?=\p{N})", "\u0001")
+    return F.nullif(F.translate(F.regexp_replace(apart, r"[^\p{L}\p{N}\x01]+", ""), "\u0001", "."), F.lit(""))
 
 
 def type_name_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +73,11 @@ def type_name_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
                  .select(*group, F.col("clean").alias("canonical_name")))
     totals = per_raw.groupBy(*group).agg(F.sum("n_rows").alias("group_rows"),
                                          F.count(F.lit(1)).alias("variants"))
-    return (per_raw.join(canonical, list(group)).join(totals, list(group))
+    # A category may be NULL, and a name of signs only has no key; both group like values.
+    named = canonical.join(totals.withColumnsRenamed({c: f"_{c}" for c in group}),
+                           reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in group]))
+    named = named.select(*[F.col(f"_{c}") for c in group], "canonical_name", "group_rows", "variants")
+    return (per_raw.join(named, reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in group]))
             .select(*PARTY, "category_name", F.col("raw_name").alias("type_name"), "canonical_name",
                     "name_key", "n_rows", F.col("group_rows").cast("bigint"), F.col("variants").cast("bigint")))
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lossledger.functions.text import trim_blank
 from lossledger.operators.keys import extend_dictionary
 from lossledger.plans.scan import accepted_landings, accepted_rows
+from lossledger.session import checkpoint_dir
 from lossledger.sources.tables import Inputs
 
 
@@ -30,7 +31,7 @@ def dictionary_after_load(registry: DataFrame, rows: DataFrame) -> DataFrame:
 def proof_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole proof dictionary after adding the accepted input's new proofs."""
     t = Inputs(spark, data_dir)
-    rows = accepted_rows(t.report_rows, accepted_landings(t.landed_files, t.name_rules), t.landed_files)
+    rows = accepted_rows(t.report_rows, accepted_landings(t.landed_files, t.name_rules))
     return dictionary_after_load(t.proof_registry, rows)
 
 
@@ -67,7 +68,7 @@ def known_proofs_for_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored dictionary entries whose proof occurs, trimmed, in the accepted batch."""
     from lossledger.operators.joins import semi_lookup
     t = Inputs(spark, data_dir)
-    rows = accepted_rows(t.report_rows, accepted_landings(t.landed_files, t.name_rules), t.landed_files)
+    rows = accepted_rows(t.report_rows, accepted_landings(t.landed_files, t.name_rules))
     return semi_lookup(t.proof_registry.select("id", "proof"), rows, "proof", trim_blank("loss_proof"))
 
 
@@ -76,7 +77,22 @@ def known_proofs_for_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 UNICODE_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 # A web address: http or https, a host of letters, digits, dots and hyphens,
 # then optionally a path, query or fragment without whitespace or controls.
-WELL_FORMED_URL = r"^(?i:https?)://[A-Za-z0-9.\-]+([/?#][^\p{IsWhite_Space}\x1c-\x1f\p{Cc}]*)?$"
+WELL_FORMED_URL = r"^(?i:https?)://[A-Za-z0-9.\-]+([/?#][^\p{IsWhite_Space}\x1c-\x1f\p{Cc}]*)?\z"
+
+
+def dictionary_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dictionary entries with a proof that no item cites once the input is loaded, for pruning reviews.
+
+    Stored items count unless the load replaces their snapshot; loaded items
+    cite the entry that equals their trimmed proof.
+    """
+    from lossledger.plans.context import LoadInput
+    load = LoadInput(spark, data_dir)
+    kept = load.tables.stored_items.join(load.snapshots, ["as_of", "conflict", "party"], "left_anti")
+    by_id = kept.select(F.col("proof_id").alias("id")).distinct()
+    by_text = load.parsed().select("proof").distinct()
+    entries = load.tables.proof_registry.where(F.col("proof").isNotNull()).select("id", "proof")
+    return entries.join(by_id, "id", "left_anti").join(by_text, "proof", "left_anti").select("id", "proof")
 
 
 def proof_url_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +103,7 @@ def proof_url_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     v = F.col("value")
     reason = (F.when(v.rlike(UNICODE_SPACE), F.lit("whitespace"))
               .when(~v.rlike(r"^(?i:https?)://"), F.lit("scheme"))
-              .when(~v.rlike(r"^(?i:https?)://[A-Za-z0-9.\-]+([/?#]|$)"), F.lit("host"))
+              .when(~v.rlike(r"^(?i:https?)://[A-Za-z0-9.\-]+([/?#]|\z)"), F.lit("host"))
               .otherwise(F.lit("other")))
     return counted.where(~v.rlike(WELL_FORMED_URL)).select("value", "n_rows", reason.alias("reason"))
 
@@ -127,9 +143,8 @@ def heavy_hitter_proofs(spark: SparkSession, data_dir: str, min_share: float = 0
     """
     from lossledger.plans.context import LoadInput
     items = LoadInput(spark, data_dir).parsed()
-    total = items.count()
-    if total == 0:
-        return items.select(F.col("proof"), F.lit(0.0).alias("share")).limit(0)
-    counts = items.where(F.col("proof").isNotNull()).groupBy("proof").agg(F.count(F.lit(1)).alias("n"))
-    return (counts.where(F.col("n") >= F.lit(min_share * total))
+    checkpoint_dir(spark)
+    counts = items.groupBy("proof").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return (counts.where(F.col("proof").isNotNull() & (F.col("n") >= F.lit(min_share * total)))
             .select("proof", (F.col("n") / F.lit(float(total))).alias("share")))

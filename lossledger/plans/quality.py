@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from lossledger.functions.text import (SUMMARY_LABELS, first_status_word, item_ids, lenient_int,
                                        trim_blank)
 from lossledger.plans.context import LoadInput
-from lossledger.plans.scan import spread
 from lossledger.schema import REPORT_COLUMNS, TAG_COLUMNS
 from lossledger.sources.tables import Inputs
 
@@ -126,7 +125,7 @@ def whitespace_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     projection and an array of the hits is exploded, so clean rows produce no
     intermediate rows at all.
     """
-    rows = spread(Inputs(spark, data_dir).report_rows.select("landing_id", *REPORT_COLUMNS))
+    rows = Inputs(spark, data_dir).report_rows.select("landing_id", *REPORT_COLUMNS)
     hits = []
     for c in REPORT_COLUMNS:
         v = trim_blank(c)

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from lossledger.functions.tags import file_name_of
 from lossledger.functions.text import trim_blank
-from lossledger.operators.joins import broadcast_if_small
 from lossledger.operators.tagging import tag_names
 from lossledger.schema import REPORT_COLUMNS, TAG_COLUMNS
+from lossledger.session import fresh_work_dir
 from lossledger.sources.tables import Inputs
 
 
@@ -86,43 +86,37 @@ def accepted_landings(landed_files: DataFrame, name_rules: DataFrame) -> DataFra
     return status.where("accepted").drop("accepted", "reason")
 
 
-def accepted_rows(report_rows: DataFrame, landings: DataFrame, landings_bound: DataFrame | None = None,
-                  spread_small: bool = False) -> DataFrame:
+def accepted_rows(report_rows: DataFrame, landings: DataFrame) -> DataFrame:
     """Report rows of the given landings, tagged; values unchanged.
 
     Columns: as_of, conflict, party, file_name, landing_id and the seven report
-    columns. Repeated rows stay. ``landings_bound`` is a table with at least as
-    many rows as ``landings`` (all landed files), counted to prove that the
-    landings can be broadcast. ``spread_small`` spreads a scan of few
-    partitions over all cores, for callers that parse every row.
+    columns. Repeated rows stay.
     """
-    small = broadcast_if_small(landings.select("landing_id", "file_name", *TAG_COLUMNS),
-                               upper_bound=landings_bound)
-    rows = report_rows.select("landing_id", *REPORT_COLUMNS)
-    if spread_small:
-        rows = spread(rows)
-    joined = rows.join(small, "landing_id")
+    joined = (report_rows.select("landing_id", *REPORT_COLUMNS)
+              .join(landings.select("landing_id", "file_name", *TAG_COLUMNS), "landing_id"))
     return joined.select(*TAG_COLUMNS, "file_name", "landing_id", *REPORT_COLUMNS)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Spread rows over all cores when they come in fewer partitions than cores.
+def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report rows that a load leaves out, with everything wrong with their file.
 
-    Used on a plain file scan before per-row regular-expression work; counting
-    the partitions of a scan only lists its files. Large inputs split into
-    many more partitions than cores and pass unchanged; a small input stored
-    in a few row groups would otherwise leave most cores idle while parsing.
+    ``name_error`` says why the name cannot be tagged, ``missing`` lists required
+    columns that the header lacks, and ``superseded`` is true when the same file name
+    landed again later. All are NULL for rows of an unknown landing. The rows are
+    set aside as Parquet in a folder of their own, which is read back.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < cores:
-        return rows.repartition(cores)
-    return rows
-
-
-def rejected_rows(report_rows: DataFrame, status: DataFrame) -> DataFrame:
-    """Report rows of landings that are not loaded, with the landing's reason."""
-    rejected = broadcast_if_small(status.where(~F.col("accepted")).select("landing_id", "file_name", "reason"))
-    return report_rows.join(rejected, "landing_id")
+    t = Inputs(spark, data_dir)
+    tagged = tagged_landings(t.landed_files, t.name_rules)
+    latest = (tagged.groupBy("file_name")
+              .agg(F.max(F.struct("landed_at", "landing_id"))["landing_id"].alias("_latest_id")))
+    causes = (tagged.join(latest, "file_name").join(header_checks(t.landed_files).select("landing_id", "missing"), "landing_id")
+              .select("landing_id", F.col("tag_error").alias("name_error"), "missing",
+                      (F.col("landing_id") != F.col("_latest_id")).alias("superseded")))
+    faulty = F.col("superseded").isNull() | F.col("superseded") | F.col("name_error").isNotNull() | (F.size("missing") > 0)
+    rows = t.report_rows.select("landing_id", *REPORT_COLUMNS).join(causes, "landing_id", "left").where(faulty)
+    aside = fresh_work_dir(spark, "rejected-rows")
+    rows.write.parquet(aside)
+    return spark.read.parquet(aside)
 
 
 def trimmed(rows: DataFrame, columns=REPORT_COLUMNS) -> DataFrame:
@@ -133,7 +127,7 @@ def trimmed(rows: DataFrame, columns=REPORT_COLUMNS) -> DataFrame:
 def snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report rows of valid, current landings with file name and tags."""
     t = Inputs(spark, data_dir)
-    return accepted_rows(t.report_rows, accepted_landings(t.landed_files, t.name_rules), t.landed_files)
+    return accepted_rows(t.report_rows, accepted_landings(t.landed_files, t.name_rules))
 
 
 def loaded_snapshots(landings: DataFrame) -> DataFrame:

@@ -13,14 +13,10 @@ from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 from lossledger.sinks.warehouse import Warehouse
 
-MAX_SPEC_ROWS = 10_000
-
 
 def declared_schemas(specs: DataFrame) -> tuple[dict[str, StructType], dict[str, list[dict]]]:
     """Schemas per table in position order, and each table's constraint declarations."""
-    rows = specs.orderBy("table_name", "position").limit(MAX_SPEC_ROWS + 1).collect()
-    if len(rows) > MAX_SPEC_ROWS:
-        raise ValueError("table specification is larger than a specification should be")
+    rows = specs.orderBy("table_name", "position").collect()
     schemas: dict[str, StructType] = {}
     declarations: dict[str, list[dict]] = {}
     for r in rows:

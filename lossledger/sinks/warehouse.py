@@ -269,7 +269,7 @@ class Warehouse:
         if stop_after == "summary":
             raise LoadInterrupted("stopped after the summary step")
 
-        items = loss_item_rows(load_input.parse_rows, self.dictionary())
+        items = loss_item_rows(load_input.rows, self.dictionary())
         self.replace_snapshots("loss_item", items, snapshots)
         report.steps.append("loss_item")
         report.loaded_snapshots = snapshots
