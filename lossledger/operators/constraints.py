@@ -9,10 +9,14 @@ a filter, an aggregation or an anti join; none collects rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lossledger.session import checkpoint_dir
+
 
 def not_null_violations(df: DataFrame, required: Sequence[str]) -> DataFrame:
     """Rows with a NULL in a required column, plus ``null_columns`` in the listed order."""
@@ -54,31 +58,47 @@ def foreign_key_violations(child: DataFrame, column: str, parent: DataFrame, par
             .join(keys, child[column] == keys["_parent_key"], "left_anti"))
 
 
-def insert_or_ignore(batch: DataFrame, target: DataFrame, unique: Sequence[str] = (),
-                     not_null: Sequence[str] = (), order_by: Sequence[str] | None = None) -> DataFrame:
-    """The batch rows an insert-or-ignore would keep, in target column layout.
+def insert_or_ignore(batch: DataFrame, target: DataFrame, unique: Sequence[str | Sequence[str]] = (),
+                     not_null: Sequence[str] = (), descending: bool = False) -> DataFrame:
+    """The batch rows that a table with these constraints takes when offered one by one.
+
+    ``unique`` lists columns, or sets of columns that are unique together. A row is
+    ignored when a stored or already added row equals it in every column of one
+    of them, or when a ``not_null`` column is NULL. A NULL in a set equals nothing, and
+    ignored rows block no others. Rows are offered in the order of all their columns,
+    ascending with NULL first, or descending with NULL last.
 
-    Rows with a NULL in a ``not_null`` column are dropped. Rows with a
-    stored value in any unique column are dropped. Then, for each unique column
-    in turn, of the batch rows sharing a value the first by ``order_by`` (default:
-    all columns) is kept. NULL values never collide. Spark has no row order, so
-    "first" is this explicit ordering.
+    Each pass adds the rows that come first under all their keys and drops those
+    they block. With one unique set the first pass settles everything.
     """
-    out = batch
+    checkpoint_dir(batch.sparkSession)
     cols = batch.columns
-    for c in not_null:
-        out = out.where(F.col(c).isNotNull())
-    order = list(order_by or cols)
-    for c in unique:
-        stored = target.select(F.col(c).alias("_stored")).where(F.col("_stored").isNotNull())
-        out = out.join(stored, out[c] == stored["_stored"], "left_anti")
-    for c in unique:
-        # The first row per value is a minimum over (order, row): an aggregation
-        # with map-side partial results, so a value repeated by a large share
-        # of the batch does not land in one task.
-        ranked = F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)],
-                          F.struct(*cols).alias("_row"))
-        firsts = (out.where(F.col(c).isNotNull()).groupBy(c).agg(F.min(ranked).alias("_best"))
-                  .select(*[F.col(f"_best._row.{x}").alias(x) for x in cols]))
-        out = out.where(F.col(c).isNull()).select(*cols).unionByName(firsts)
-    return out
+    sets = [[u] if isinstance(u, str) else list(u) for u in unique]
+
+    def filled(keys: list[str]) -> Column:
+        return reduce(and_, [F.col(k).isNotNull() for k in keys])
+
+    def unblocked(rows: DataFrame, present: DataFrame) -> DataFrame:
+        for keys in sets:
+            rows = rows.join(present.where(filled(keys)).select(*keys).distinct(), keys, "left_anti")
+        return rows.select(*cols, "_copies")
+
+    offered = batch.dropna(subset=list(not_null)) if not_null else batch
+    waiting = unblocked(offered.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")), target).checkpoint()
+    best, row = F.max if descending else F.min, F.struct(*cols)
+    added = waiting.limit(0)
+    while not waiting.isEmpty():
+        ranked = waiting.withColumn("_first", F.lit(True))
+        for keys in sets:
+            firsts = waiting.where(filled(keys)).groupBy(*keys).agg(best(row).alias("_best"))
+            ranked = (ranked.join(firsts, keys, "left")
+                      .withColumn("_first", F.col("_first") & (F.col("_best").isNull() | F.col("_best").eqNullSafe(row)))
+                      .drop("_best"))
+        ranked = ranked.checkpoint()
+        taken = ranked.where("_first").drop("_first")
+        added = added.unionByName(taken)
+        waiting = unblocked(ranked.where("not _first"), taken).checkpoint()
+    # Repeated rows block each other unless each of their keys holds a NULL.
+    keyed = reduce(or_, [filled(keys) for keys in sets], F.lit(False))
+    copies = F.when(keyed, F.lit(1)).otherwise(F.col("_copies")).cast("int")
+    return added.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies))).select(*cols)

@@ -4,61 +4,50 @@ New values get ids above every stored id. The ids are computed without a
 global sort and without sampling, so a recomputed task (for example after an
 executor is lost) gives every value the same id again:
 
-1. each value is put in one of ``buckets`` hash buckets;
-2. the rows per (group, bucket) are counted — a table of at most
-   groups x buckets rows — and turned into running offsets, first across
-   groups (one row per group) and then across buckets within a group;
+1. each value is put in one of ``BUCKETS`` hash buckets;
+2. the rows per (group, bucket) are counted and turned into running offsets;
 3. within a (group, bucket) the values are numbered in value order.
 
 ``id = start + offset(group, bucket) + number``. Values are distinct, so the
-buckets are even whatever the data; the ``group`` column orders batches of
-values (for example load steps) so that a value of an earlier group always
-gets a smaller id.
+buckets are even whatever the data. Groups order batches of values (for example
+the snapshots that first cite them), so that a value of an earlier group
+always gets a smaller id. Nothing depends on the session's settings.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+from lossledger.session import checkpoint_dir
+
+BUCKETS = 4096
 
 
 def assign_ids(values: DataFrame, value_col: str, start: Column | int, id_col: str = "id",
-               group_col: str | None = None, buckets: int | None = None) -> DataFrame:
+               group_cols: Sequence[str] = (), buckets: int = BUCKETS) -> DataFrame:
     """Number distinct ``value_col`` values from ``start + 1`` upwards.
 
-    ``values`` must hold each value once (per group, when ``group_col`` is
-    given, and values must then belong to one group). ``start`` is a literal or
-    a column, for example the stored maximum id joined onto every row.
+    ``values`` must hold each value once. ``start`` is a literal or a column, for
+    example the stored maximum id. With ``group_cols``, groups are numbered in
+    their order. Offsets are summed for the first of these columns, then within each
+    of its values, so name one with few values first, such as a date.
     """
-    if buckets is None:
-        # As many buckets as shuffle partitions (at least the default), so the
-        # numbering spreads over the cluster as the data grows.
-        shuffle = values.sparkSession.conf.get("spark.sql.shuffle.partitions", str(DEFAULT_BUCKETS))
-        buckets = max(DEFAULT_BUCKETS, int(shuffle) if shuffle.isdigit() else DEFAULT_BUCKETS)
-    group = F.col(group_col) if group_col else F.lit(0)
     keyed = values.withColumns({
-        "_grp": group,
+        "_top": F.struct(F.col(group_cols[0]) if group_cols else F.lit(0)),
+        "_grp": F.struct(*(group_cols or [F.lit(0)])),
         "_bucket": F.pmod(F.xxhash64(F.col(value_col)), F.lit(buckets)),
     })
-    counts = keyed.groupBy("_grp", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before_bucket = Window.partitionBy("_grp").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    in_group = F.coalesce(F.sum("_n").over(before_bucket), F.lit(0)).alias("_in_group")
-    bucket_offsets = counts.select("_grp", "_bucket", in_group)
-    if group_col is None:
-        offsets = bucket_offsets.withColumnRenamed("_in_group", "_offset")
-    else:
-        # Offsets in two levels: groups in order (one row per group, so the
-        # unpartitioned running sum sees only as many rows as there are
-        # groups), then buckets within a group (partitioned by group).
-        group_sizes = counts.groupBy("_grp").agg(F.sum("_n").alias("_group_n"))
-        before_group = Window.orderBy("_grp").rowsBetween(Window.unboundedPreceding, -1)
-        group_offsets = group_sizes.select(
-            "_grp", F.coalesce(F.sum("_group_n").over(before_group), F.lit(0)).alias("_group_offset"))
-        offsets = (bucket_offsets.join(group_offsets, "_grp")
-                   .select("_grp", "_bucket", (F.col("_group_offset") + F.col("_in_group")).alias("_offset")))
-    numbered = keyed.join(offsets, ["_grp", "_bucket"])
+    counts = keyed.groupBy("_top", "_grp", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_top").rowsBetween(Window.unboundedPreceding, -1)
+    tops = counts.groupBy("_top").agg(F.sum("_n").alias("_n")).select(
+        "_top", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_top_offset"))
+    inside = Window.partitionBy("_top").orderBy("_grp", "_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (counts.withColumn("_offset", F.coalesce(F.sum("_n").over(inside), F.lit(0))).join(tops, "_top")
+               .select("_grp", "_bucket", (F.col("_offset") + F.col("_top_offset")).alias("_offset")))
+    numbered = keyed.drop("_top").join(offsets, ["_grp", "_bucket"])
     within = Window.partitionBy("_grp", "_bucket").orderBy(F.col(value_col))
     start_col = start if isinstance(start, Column) else F.lit(start)
     new_id = (start_col.cast("bigint") + F.col("_offset") + F.row_number().over(within)).cast("bigint")
@@ -77,8 +66,19 @@ def new_values(candidates: DataFrame, stored: DataFrame, value_col: str, stored_
     return distinct.join(known, value_col, "left_anti")
 
 
+def new_entries(stored: DataFrame, candidates: DataFrame, value_col: str = "proof", id_col: str = "id") -> DataFrame:
+    """``id_col, value_col`` of every candidate value not stored yet, with ids above all stored ones.
+
+    The new values are written to the session's checkpoint folder once, as
+    numbering reads them twice.
+    """
+    checkpoint_dir(stored.sparkSession)
+    fresh = new_values(candidates, stored, value_col, value_col).checkpoint()
+    return assign_ids(fresh, value_col, max_id(stored, id_col), id_col).select(id_col, value_col)
+
+
 def extend_dictionary(stored: DataFrame, candidates: DataFrame, value_col: str = "proof",
-                      id_col: str = "id", buckets: int | None = None) -> DataFrame:
+                      id_col: str = "id") -> DataFrame:
     """The stored dictionary plus every new candidate value under a new id.
 
     ``stored`` has ``id_col, value_col`` (NULL values are dropped);
@@ -87,7 +87,5 @@ def extend_dictionary(stored: DataFrame, candidates: DataFrame, value_col: str =
     none); stored ids never change. Offering the same values again adds none.
     """
     kept = stored.where(F.col(value_col).isNotNull()).select(id_col, value_col)
-    fresh = new_values(candidates, kept, value_col, value_col)
-    numbered = assign_ids(fresh, value_col, max_id(stored, id_col), id_col, buckets=buckets)
     return (kept.withColumn("is_new", F.lit(False))
-            .unionByName(numbered.select(id_col, value_col, F.lit(True).alias("is_new"))))
+            .unionByName(new_entries(stored, candidates, value_col, id_col).withColumn("is_new", F.lit(True))))

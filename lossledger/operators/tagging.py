@@ -33,11 +33,6 @@ DATE_METHOD = "date_from_filename"
 RESOLVE_METHOD = "resolve_from_filename"
 KNOWN_METHODS = (DATE_METHOD, RESOLVE_METHOD)
 
-# Bounds on what is read from the rule table into the plan: the tag columns
-# and the distinct lengths of match keys. Both are configuration-sized.
-MAX_TAG_COLUMNS = 64
-MAX_KEY_LENGTHS = 512
-
 
 @dataclass(frozen=True)
 class TagColumn:
@@ -74,7 +69,7 @@ def rule_plan(rules: DataFrame) -> tuple[list[TagColumn], list[int]]:
     rows = (rules.select("column_name", "method", "rule_order",
                          F.when((F.col("method") == RESOLVE_METHOD) & (F.length("match_key") > 0),
                                 F.length("match_key")).alias("key_length"))
-            .distinct().limit(MAX_TAG_COLUMNS * MAX_KEY_LENGTHS + 1).collect())
+            .distinct().collect())
     columns: dict[str, TagColumn] = {}
     lengths: set[int] = set()
     for r in rows:
@@ -87,8 +82,6 @@ def rule_plan(rules: DataFrame) -> tuple[list[TagColumn], list[int]]:
         columns[r["column_name"]] = TagColumn(r["column_name"], r["method"], order)
         if r["key_length"] is not None:
             lengths.add(r["key_length"])
-    if len(columns) > MAX_TAG_COLUMNS or len(lengths) > MAX_KEY_LENGTHS:
-        raise ValueError("the rule table has more tag columns or key lengths than a rule table should")
     return sorted(columns.values(), key=lambda t: (t.order, t.name)), sorted(lengths)
 
 

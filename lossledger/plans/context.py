@@ -10,20 +10,41 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lossledger.plans.items import loss_item_rows, parsed_items
 from lossledger.plans.proofs import dictionary_after_load
 from lossledger.plans.scan import accepted_rows, landing_status, loaded_snapshots
 from lossledger.plans.summary import summary_rows
+from lossledger.schema import REPORT_COLUMNS, TAG_COLUMNS
+from lossledger.session import fresh_work_dir
 from lossledger.sources.tables import Inputs
 
 
 class LoadInput:
     """The accepted input of one data directory and what a load derives from it."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, **tables: DataFrame):
         self.spark = spark
-        self.tables = Inputs(spark, data_dir)
+        self.tables = Inputs(spark, data_dir, **tables)
+
+    def stage(self) -> None:
+        """Read the report rows once and write them with their landing's tags to the shared folder.
+
+        Later steps read them there: ``rows`` those of accepted landings,
+        ``rejected_rows`` the others with the reason.
+        """
+        landings, rows = (fresh_work_dir(self.spark, f"staged-{name}") for name in ("landings", "rows"))
+        self.status.write.parquet(landings)
+        self.status = self.spark.read.parquet(landings)
+        status = self.status.select("landing_id", "file_name", *TAG_COLUMNS, "accepted", "reason")
+        tagged = (self.tables.report_rows.select("landing_id", *REPORT_COLUMNS).join(status, "landing_id", "left")
+                  .withColumn("accepted", F.coalesce("accepted", F.lit(False))))
+        tagged.write.partitionBy("accepted").parquet(rows)
+        staged = self.spark.read.schema(tagged.schema).parquet(rows)
+        self.landings = self.status.where("accepted").drop("accepted", "reason")
+        self.rows = staged.where("accepted").select(*TAG_COLUMNS, "file_name", "landing_id", *REPORT_COLUMNS)
+        self.rejected_rows = staged.where("not accepted").select("landing_id", "file_name", "reason", *REPORT_COLUMNS)
 
     @cached_property
     def status(self) -> DataFrame:

@@ -1,30 +1,21 @@
 """Rebuild the proof dictionary as a day-by-day history of loads would have.
 
-Instead of looping over snapshots, every new proof's first step is computed
-at once: steps are the loaded snapshots ranked by (as_of, conflict, party), a
-proof's step is the least rank of the snapshots citing it, and ids are given
-group by group in step order. A value added at an earlier step therefore has
-a smaller id, exactly as with one load per step.
+Instead of looping over snapshots, every new proof's first snapshot in load order
+(as_of, conflict, party) is found at once, and ids are given snapshot by
+snapshot in that order. A value added by an earlier load therefore has a
+smaller id, exactly as with one load per snapshot.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossledger.functions.text import trim_blank
 from lossledger.operators.keys import assign_ids, max_id
 from lossledger.plans.context import LoadInput
 from lossledger.schema import TAG_COLUMNS
-
-
-def step_ranks(snapshots: DataFrame) -> DataFrame:
-    """Rank of each loaded snapshot in load order (as_of, conflict, party as text).
-
-    One row per snapshot; the ranking window sees only the snapshot table.
-    """
-    order = Window.orderBy(*TAG_COLUMNS)
-    return snapshots.select(*TAG_COLUMNS, F.row_number().over(order).alias("step"))
+from lossledger.session import checkpoint_dir
 
 
 def dictionary_replay_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,15 +23,10 @@ def dictionary_replay_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     load = LoadInput(spark, data_dir)
     registry = load.tables.proof_registry
     stored = registry.where(F.col("proof").isNotNull()).select("id", "proof")
-    # One step per loaded snapshot: never more rows than landings, which is
-    # the bound checked before broadcasting.
-    steps = step_ranks(load.snapshots)
-    cited = (load.rows.select(*TAG_COLUMNS, trim_blank("loss_proof").alias("proof"))
-             .where(F.col("proof").isNotNull())
-             .join(steps, list(TAG_COLUMNS))
-             .groupBy("proof").agg(F.min("step").alias("step")))
-    fresh = cited.join(stored.select("proof"), "proof", "left_anti")
-    numbered = assign_ids(fresh, "proof", max_id(registry), group_col="step")
-    first = numbered.join(steps.select("step", "as_of"), "step")
+    cited = (load.rows.select(trim_blank("loss_proof").alias("proof"), F.struct(*TAG_COLUMNS).alias("_step"))
+             .where(F.col("proof").isNotNull()).groupBy("proof").agg(F.min("_step").alias("_step")))
+    checkpoint_dir(spark)
+    fresh = cited.join(stored.select("proof"), "proof", "left_anti").select("proof", "_step.*").checkpoint()
+    numbered = assign_ids(fresh, "proof", max_id(registry), group_cols=TAG_COLUMNS)
     return (stored.select("id", "proof", F.lit(None).cast("string").alias("first_as_of"))
-            .unionByName(first.select("id", "proof", F.col("as_of").alias("first_as_of"))))
+            .unionByName(numbered.select("id", "proof", F.col("as_of").alias("first_as_of"))))

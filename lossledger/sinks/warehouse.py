@@ -8,7 +8,9 @@ Layout under a warehouse root (a shared folder every executor can reach):
   reading one date prunes to its directory. Rows are rebalanced per snapshot
   (a large one split over several tasks) and sorted by the lookup columns
   (category, type, status), so Parquet min/max statistics skip row groups
-  for lookups by those columns.
+  for lookups by those columns. Each loaded snapshot also has a row that is
+  empty but for its tags and ``_loaded``. With it a snapshot loaded without rows has a
+  partition too, which replaces the old one. Readers leave these rows out.
 * ``proofs`` is unpartitioned and append-only: new ids are appended, stored
   ids never change.
 * ``_tables/<name>.json`` records the table's declared schema, partitioning,
@@ -23,21 +25,24 @@ replace whole snapshots.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
+from lossledger.operators.constraints import insert_or_ignore
+from lossledger.operators.keys import new_entries
 from lossledger.schema import (LOSS_ITEM_INDEX_COLUMNS, LOSS_ITEM_SCHEMA, PROOFS_SCHEMA, SUMMARY_SCHEMA,
                                TAG_COLUMNS)
+from lossledger.session import checkpoint_dir
 
 FACT_TABLES = ("summary", "loss_item")
-# Largest number of snapshots one load may replace (the driver holds their tags).
-MAX_SNAPSHOTS_PER_LOAD = 1_000_000
+# True in the row that stands for a loaded snapshot, NULL in all others.
+LOADED = StructField("_loaded", BooleanType())
 SCHEMAS = {"summary": SUMMARY_SCHEMA, "proofs": PROOFS_SCHEMA, "loss_item": LOSS_ITEM_SCHEMA}
 PARTITION_COLUMNS = {"summary": TAG_COLUMNS, "loss_item": TAG_COLUMNS, "proofs": ()}
 CLUSTER_COLUMNS = {"summary": ("category_name",), "loss_item": ("category_name", "type_name", "loss_type"),
@@ -50,12 +55,14 @@ class LoadInterrupted(RuntimeError):
 
 @dataclass
 class LoadReport:
-    """What a load offered and wrote; DataFrames are small summaries."""
+    """What a load offered and wrote, and what it set aside."""
 
     proofs_offered: int = 0
     proofs_written: int = 0
     loaded_snapshots: DataFrame | None = None
+    offered: dict[str, DataFrame] = field(default_factory=dict)
     rejected: DataFrame | None = None
+    rejected_rows: DataFrame | None = None
     steps: list[str] = field(default_factory=list)
 
 
@@ -65,7 +72,6 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._tag = hashlib.sha1(self.root.encode()).hexdigest()[:10]
 
     # -- paths and reads -------------------------------------------------
     def path(self, table: str) -> str:
@@ -83,7 +89,8 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         """A table read with its declared schema and column order (works when empty)."""
         schema = SCHEMAS[table]
-        return self.spark.read.schema(schema).parquet(self.path(table)).select(*schema.fieldNames())
+        stored = self.spark.read.schema(StructType([*schema.fields, LOADED])).parquet(self.path(table))
+        return stored.where(F.col(LOADED.name).isNull()).select(*schema.fieldNames())
 
     def dictionary(self) -> DataFrame:
         """Dictionary entries with a proof (stored NULL proofs are not entries)."""
@@ -148,7 +155,7 @@ class Warehouse:
             if df is None:
                 continue
             if table in FACT_TABLES:
-                self._write_fact(table, df, mode="overwrite")
+                self._write_fact(table, self._cast(table, df))
             else:
                 self._cast(table, df).write.mode("overwrite").parquet(self.path(table))
             self._write_metadata(table, SCHEMAS[table])
@@ -164,134 +171,104 @@ class Warehouse:
         return df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
                            for f in schema.fields])
 
-    def _write_fact(self, table: str, df: DataFrame, mode: str = "overwrite") -> set[tuple]:
+    def _write_fact(self, table: str, df: DataFrame, mode: str = "overwrite") -> None:
         """Write fact rows; with ``overwrite`` only the snapshots present are replaced.
 
         Rows are rebalanced on the tags: adaptive execution splits a large
         snapshot over several tasks and merges small ones, without the extra
         pass over the input that sampling range boundaries would cost. Each
         task sorts by the lookup columns for tight Parquet statistics.
-        Returns the snapshots written, observed by the write job itself.
         """
-        order = [*TAG_COLUMNS, *CLUSTER_COLUMNS[table]]
-        written = Observation(f"snapshots_written_{table}_{uuid.uuid4().hex[:8]}")
-        observed = self._cast(table, df).observe(written, F.collect_set(F.struct(*TAG_COLUMNS)).alias("tags"))
-        laid_out = observed.hint("rebalance", *TAG_COLUMNS).sortWithinPartitions(*order)
-        (laid_out.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*TAG_COLUMNS).parquet(self.path(table)))
-        try:
-            return {tuple(r) for r in written.get.get("tags", [])}
-        except Exception:
-            # The metric is missing when the plan was optimised away (no rows
-            # to write); asking the rows directly is then cheap.
-            tags = df.select(*TAG_COLUMNS).distinct().limit(MAX_SNAPSHOTS_PER_LOAD + 1).collect()
-            return {tuple(r) for r in tags}
-
-    def _catalog_name(self, table: str) -> str:
-        name = f"lossledger_{self._tag}_{table}"
-        schema = SCHEMAS[table]
-        parts = PARTITION_COLUMNS[table]
-        cols = [f for f in schema.fields if f.name not in parts] + [schema[p] for p in parts]
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in cols)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet "
-                       f"PARTITIONED BY ({', '.join(parts)}) LOCATION '{self.path(table)}'")
-        return name
-
-    def clear_snapshots(self, table: str, snapshots: list[tuple[str, str, str]]) -> None:
-        """Empty the partitions of snapshots that a load replaced with no rows.
-
-        A static partition overwrite with an empty query removes exactly that
-        snapshot's rows (and does nothing when none are stored); this runs only
-        for snapshots loaded empty.
-        """
-        if not snapshots:
-            return
-        name = self._catalog_name(table)
-        data_cols = [f for f in SCHEMAS[table].fields if f.name not in TAG_COLUMNS]
-        select = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
-        for as_of, conflict, party in snapshots:
-            spec = ", ".join(f"{c} = {sql_string_literal(v)}" for c, v in zip(TAG_COLUMNS, (as_of, conflict, party)))
-            self.spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) SELECT {select} WHERE false")
+        (df.hint("rebalance", *TAG_COLUMNS).sortWithinPartitions(*TAG_COLUMNS, *CLUSTER_COLUMNS[table])
+         .write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*TAG_COLUMNS).parquet(self.path(table)))
 
     def replace_snapshots(self, table: str, rows: DataFrame, snapshots: DataFrame) -> None:
-        """Make ``rows`` the whole content of every snapshot in ``snapshots``.
+        """Make ``rows`` the whole content of every snapshot in ``snapshots``, in one job.
 
-        Snapshots with rows are replaced by one dynamic-overwrite job, which
-        also reports the snapshots it wrote; loaded snapshots it did not write
-        are cleared. The loaded snapshots are at most one per landing and are
-        read once, under a bound.
+        ``rows`` must not come from the table itself unless they are checkpointed.
         """
-        written = self._write_fact(table, rows)
-        loaded = snapshots.select(*TAG_COLUMNS).distinct().limit(MAX_SNAPSHOTS_PER_LOAD + 1).collect()
-        if len(loaded) > MAX_SNAPSHOTS_PER_LOAD:
-            raise ValueError(f"more than {MAX_SNAPSHOTS_PER_LOAD} snapshots in one load; load in parts")
-        self.clear_snapshots(table, sorted({tuple(r) for r in loaded} - written))
-
-    def append_proofs(self, new_entries: DataFrame) -> int:
-        """Append new dictionary entries; returns how many were written."""
-        from pyspark.sql import Observation
-        seen = Observation("proofs_written")
-        observed = self._cast("proofs", new_entries).observe(seen, F.count(F.lit(1)).alias("n"))
-        observed.write.mode("append").parquet(self.path("proofs"))
-        return int(seen.get.get("n", 0))
+        loaded = snapshots.select(*TAG_COLUMNS).distinct().withColumn(LOADED.name, F.lit(True))
+        self._write_fact(table, self._cast(table, rows).unionByName(loaded, allowMissingColumns=True))
+
+    def append_proofs(self, entries: DataFrame) -> None:
+        """Append dictionary entries."""
+        entries.write.mode("append").parquet(self.path("proofs"))
+
+    def add_proofs(self, offered: DataFrame) -> tuple[int, int]:
+        """Give every offered ``proof`` that is not stored yet an id; returns how many were offered and added."""
+        checkpoint_dir(self.spark)
+        offered = offered.checkpoint()
+        fresh = new_entries(self.read("proofs"), offered).checkpoint()
+        self.append_proofs(self._cast("proofs", fresh))
+        return offered.count(), fresh.count()
+
+    def backfill(self, table: str, rows: DataFrame, unique: list, not_null: list[str]) -> tuple[DataFrame, int, int]:
+        """Append the rows that break no constraint; returns them, how many were offered and how many added."""
+        checkpoint_dir(self.spark)
+        offered = self._cast(table, rows).checkpoint()
+        added = insert_or_ignore(offered, self.read(table), unique, not_null, descending=True).checkpoint()
+        self._write_fact(table, added, mode="append")
+        return added, offered.count(), added.count()
+
+    def replace_dictionary(self, entries: DataFrame) -> None:
+        """Put a new dictionary in the place of the old one, which is kept beside it under another name."""
+        written = f"_proofs_{uuid.uuid4().hex[:12]}"
+        self._cast("proofs", entries).write.parquet(self.path(written))
+        place, fs = self._fs(self.path("proofs"))
+        for old, new in ((place, self._fs(self.path(f"{written}_replaced"))[0]), (self._fs(self.path(written))[0], place)):
+            if not fs.rename(old, new):
+                raise OSError(f"could not rename {old} to {new}")
 
     # -- the load --------------------------------------------------------
     def load(self, load_input, stop_after: str | None = None) -> LoadReport:
         """Load all accepted snapshots of ``load_input`` (a ``LoadInput``).
 
-        Steps, in order: validate every landing before writing anything; set
-        aside rejected landings with their reason; append new proofs; replace
-        the summary and loss_item rows of every loaded snapshot.
+        Steps, in order: validate every landing before writing anything; read
+        the report rows once and set aside those of rejected landings with the reason;
+        append new proofs; replace the summary and loss_item rows of every
+        loaded snapshot.
         """
         from lossledger.plans.items import loss_item_rows
         from lossledger.plans.proofs import offered_proofs
-        from lossledger.operators.keys import extend_dictionary
 
         report = LoadReport()
+        load_input.stage()
         self.create_missing()
-        status = load_input.status.cache()
-        report.rejected = status.where(~F.col("accepted")).select("landing_id", "file_name", "reason")
-        report.rejected.write.mode("overwrite").parquet(f"{self.root}/_rejected_landings")
-        snapshots = load_input.snapshots
-        rows = load_input.rows
+        report.rejected = load_input.status.where(~F.col("accepted")).select("landing_id", "file_name", "reason")
+        report.rejected_rows = load_input.rejected_rows
+        report.loaded_snapshots = load_input.snapshots
+        # Counted from what was parsed, not from what the tables hold afterwards.
+        report.offered = {"summary": load_input.summary, "loss_item": load_input.parsed()}
         report.steps.append("validated")
 
-        offered = offered_proofs(rows)
-        report.proofs_offered = offered.count()
-        fresh = extend_dictionary(self.read("proofs"), offered).where("is_new").drop("is_new")
-        report.proofs_written = self.append_proofs(fresh)
+        report.proofs_offered, report.proofs_written = self.add_proofs(offered_proofs(load_input.rows))
         report.steps.append("proofs")
         if stop_after == "proofs":
             raise LoadInterrupted("stopped after the proofs step")
 
-        self.replace_snapshots("summary", load_input.summary, snapshots)
+        self.replace_snapshots("summary", load_input.summary, load_input.snapshots)
         report.steps.append("summary")
         if stop_after == "summary":
             raise LoadInterrupted("stopped after the summary step")
 
-        items = loss_item_rows(load_input.rows, self.dictionary())
-        self.replace_snapshots("loss_item", items, snapshots)
+        self.replace_snapshots("loss_item", loss_item_rows(load_input.rows, self.dictionary()), load_input.snapshots)
         report.steps.append("loss_item")
-        report.loaded_snapshots = snapshots
-        status.unpersist()
         return report
 
     def load_counts(self, report: LoadReport) -> DataFrame:
         """Rows per loaded snapshot and fact table, and the dictionary's offered/new counts."""
-        parts = []
-        for table in FACT_TABLES:
-            counts = (self.read(table).join(report.loaded_snapshots, list(TAG_COLUMNS), "left_semi")
-                      .groupBy(*TAG_COLUMNS).agg(F.count(F.lit(1)).alias("n")))
-            full = report.loaded_snapshots.join(counts, list(TAG_COLUMNS), "left")
-            n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
-            parts.append(full.select(F.lit(table).alias("table_name"), *TAG_COLUMNS,
-                                     n.alias("offered"), n.alias("written")))
-        proofs = self.spark.createDataFrame(
+        keys = list(TAG_COLUMNS)
+        out = self.spark.createDataFrame(
             [("proofs", None, None, None, report.proofs_offered, report.proofs_written)],
             "table_name string, as_of string, conflict string, party string, offered bigint, written bigint")
-        out = proofs
-        for p in parts:
-            out = out.unionByName(p)
+        for table in FACT_TABLES:
+            # A loaded snapshot counts with 0 rows when it has none.
+            counted = [report.loaded_snapshots.select(*keys, F.lit(0).alias("o"), F.lit(0).alias("w")),
+                       report.offered[table].select(*keys, F.lit(1).alias("o"), F.lit(0).alias("w")),
+                       self.read(table).join(report.loaded_snapshots, keys, "left_semi")
+                       .select(*keys, F.lit(0).alias("o"), F.lit(1).alias("w"))]
+            out = out.unionByName(reduce(DataFrame.unionByName, counted).groupBy(*keys).agg(
+                F.sum("o").alias("offered"), F.sum("w").alias("written")).withColumn("table_name", F.lit(table)))
         return out
 
     def dedupe_items(self) -> DataFrame:
@@ -301,19 +278,30 @@ class Warehouse:
         checkpointed (reliably, in the shared checkpoint folder) before the
         table they came from is overwritten.
         """
-        from lossledger.session import checkpoint_dir
         checkpoint_dir(self.spark)
         cols = list(SCHEMAS["loss_item"].fieldNames())
         counted = self.read("loss_item").groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).checkpoint()
         changed = counted.where(F.col("copies") > 1).select(*TAG_COLUMNS).distinct()
-        rewrite = counted.join(changed, list(TAG_COLUMNS), "left_semi").select(*cols)
-        self._write_fact("loss_item", rewrite)
+        self.replace_snapshots("loss_item", counted.join(changed, list(TAG_COLUMNS), "left_semi").select(*cols), changed)
         return counted
 
+    def merge_proofs(self, normal: Column) -> DataFrame:
+        """Merge dictionary entries with the same ``normal`` form of ``proof`` under the smallest of their ids.
 
-def sql_string_literal(v: str | None) -> str:
-    """A value as a Spark SQL string literal (NULL for None)."""
-    if v is None:
-        return "NULL"
-    return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
+        Items are pointed there first, in the snapshots that change. The id stays
+        in the old dictionary until then, so a stop in between leaves no item
+        without its entry. Returns ``id, proof, merged`` of the new dictionary.
+        """
+        checkpoint_dir(self.spark)
+        keys = list(TAG_COLUMNS)
+        entries = self.dictionary().select("id", normal.alias("proof")).checkpoint()
+        merged = entries.groupBy("proof").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("merged")).checkpoint()
+        moved = (entries.join(merged.withColumnRenamed("id", "_kept"), "proof").where("id <> _kept")
+                 .select(F.col("id").alias("proof_id"), "_kept"))
+        items = self.read("loss_item")
+        changed = items.join(moved, "proof_id", "left_semi").select(*keys).distinct().checkpoint()
+        pointed = (items.join(changed, keys, "left_semi").join(moved, "proof_id", "left")
+                   .withColumn("proof_id", F.coalesce("_kept", "proof_id")).drop("_kept").checkpoint())
+        self.replace_snapshots("loss_item", pointed, changed)
+        self.replace_dictionary(merged.select("id", "proof"))
+        return merged.select("id", "proof", "merged")

@@ -22,12 +22,13 @@ class Inputs:
     """Lazy access to the tables of one data directory.
 
     ``Inputs(spark, d).report_rows`` reads ``d/report_rows.parquet``; nothing is
-    scanned until an action runs.
+    scanned until an action runs. ``tables`` takes the place of tables of the directory.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, **tables: DataFrame):
         self.spark = spark
         self.data_dir = data_dir
+        self.__dict__.update(tables)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):

@@ -44,7 +44,7 @@ def test_assign_ids_are_a_dense_block(spark, values, start):
 
 def test_groups_are_numbered_in_order(spark):
     df = spark.createDataFrame([("a", 2), ("b", 1), ("c", 2), ("d", 1)], "v string, g int")
-    got = {r["v"]: r["id"] for r in assign_ids(df, "v", 10, group_col="g").collect()}
+    got = {r["v"]: r["id"] for r in assign_ids(df, "v", 10, group_cols=["g"]).collect()}
     assert max(got["b"], got["d"]) < min(got["a"], got["c"])
     assert sorted(got.values()) == [11, 12, 13, 14]
 
