@@ -9,13 +9,15 @@ layout or the export listing.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossledger.plans.context import LoadInput
-from lossledger.schema import LOSS_ITEM_COLUMNS
+from lossledger.schema import LOSS_ITEM_COLUMNS, TAG_COLUMNS
 from lossledger.session import fresh_work_dir
-from lossledger.sinks.warehouse import LoadInterrupted, Warehouse
+from lossledger.sinks.warehouse import FACT_TABLES, LoadInterrupted, Warehouse
 
 
 def seeded_warehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> Warehouse:
@@ -91,6 +93,46 @@ def snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_snapshots(spark, root, tables, load.snapshots, load.dictionary.select("id", "proof"))
 
 
+def load_to_files_and_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows offered, in the table and in the CSV folder of every loaded snapshot, and how many differ."""
+    warehouse, load = seeded_warehouse(spark, data_dir), LoadInput(spark, data_dir)
+    return load_everywhere(warehouse, load, fresh_work_dir(spark, "export"))
+
+
+def load_everywhere(warehouse: Warehouse, load: LoadInput, folder: str) -> DataFrame:
+    """Load the tables, write what they now hold for each loaded snapshot to CSV folders, and compare both.
+
+    For tables alone use ``Warehouse.load``, for files alone ``export_snapshots``.
+    """
+    from lossledger.sinks.export import export_table, read_csv, write_csv
+    keys, report = list(TAG_COLUMNS), warehouse.load(load)
+    dictionary = warehouse.dictionary()
+    write_csv(dictionary, f"{folder}/proofs")
+    filed = {"proofs": read_csv(warehouse.spark, f"{folder}/proofs", dictionary.schema)}
+    tabled = {"proofs": dictionary}
+    for table in FACT_TABLES:
+        tabled[table] = warehouse.read(table).join(load.snapshots, keys, "left_semi")
+        filed[table] = export_table(folder, table, tabled[table], load.snapshots).drop("folder")
+    parts = []
+    for table in tabled:
+        tags = keys if table in FACT_TABLES else []
+        both = tabled[table].withColumns({"_t": F.lit(1), "_f": F.lit(0)}).unionByName(
+            filed[table].withColumns({"_t": F.lit(0), "_f": F.lit(1)}))
+        counted = (both.groupBy(*tabled[table].columns).agg(F.sum("_t").alias("_t"), F.sum("_f").alias("_f"))
+                   .select(*tags, F.lit(0).alias("_o"), "_t", "_f", F.abs(F.col("_t") - F.col("_f")).alias("_d")))
+        none = {"_t": F.lit(0), "_f": F.lit(0), "_d": F.lit(0)}
+        if tags:
+            counted = (counted.unionByName(report.offered[table].select(*tags, F.lit(1).alias("_o")).withColumns(none))
+                       .unionByName(load.snapshots.select(*tags, F.lit(0).alias("_o")).withColumns(none)))
+        sums = counted.groupBy(*tags).agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(n) for c, n in (
+            ("_o", "offered"), ("_t", "in_table"), ("_f", "in_files"), ("_d", "differing"))])
+        if not tags:
+            sums = sums.withColumns({"offered": F.lit(report.proofs_offered).cast("bigint"),
+                                     **{k: F.lit(None).cast("string") for k in keys}})
+        parts.append(sums.select(F.lit(table).alias("table_name"), *keys, "offered", "in_table", "in_files", "differing"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def init_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the declared tables when missing and return their column layout."""
     from lossledger.sinks.specs import create_declared_tables, declared_layout

@@ -44,15 +44,15 @@ def proof_usage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from lossledger.plans.context import LoadInput
     load = LoadInput(spark, data_dir)
-    items = load.items.where(F.col("proof_id").isNotNull())
-    usage = items.groupBy("proof_id").agg(
+    items = load.parsed().where(F.col("proof").isNotNull())
+    usage = items.groupBy("proof").agg(
         F.count(F.lit(1)).alias("item_rows"),
-        F.count_distinct("conflict", "party", "category_name", "type_name", "loss_id").alias("items"),
-        F.count_distinct("as_of", "conflict", "party").alias("snapshots"),
-        F.count_distinct("conflict", "party").alias("parties"),
+        F.count_distinct(F.struct("conflict", "party", "category_name", "type_name", "loss_id")).alias("items"),
+        F.count_distinct(F.struct("as_of", "conflict", "party")).alias("snapshots"),
+        F.count_distinct(F.struct("conflict", "party")).alias("parties"),
     )
     names = load.dictionary.select(F.col("id").alias("proof_id"), "proof")
-    return usage.join(names, "proof_id").select("proof_id", "proof", "item_rows", "items", "snapshots", "parties")
+    return usage.join(names, "proof").select("proof_id", "proof", "item_rows", "items", "snapshots", "parties")
 
 
 def proof_hosts(spark: SparkSession, data_dir: str) -> DataFrame:

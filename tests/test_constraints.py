@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from lossledger.operators.constraints import (foreign_key_violations, insert_or_ignore, key_violations,
                                               not_null_violations, unique_violations)
 
@@ -38,3 +40,24 @@ def test_insert_or_ignore_keeps_stored_then_first(spark):
     got = sorted((r["id"], r["proof"]) for r in insert_or_ignore(batch, target, unique=["proof"],
                                                                    not_null=["proof"]).collect())
     assert got == [(2, "b")]
+
+
+def _one_by_one(rows, stored, sets, descending):
+    """Offer rows in order and keep those that no stored or kept row equals in a whole set."""
+    order = sorted(rows, key=lambda r: [(v is not None, v or 0) for v in r], reverse=descending)
+    kept = []
+    for row in order:
+        clash = any(all(row[i] is not None and row[i] == other[i] for i in s) for s in sets for other in [*stored, *kept])
+        if not clash:
+            kept.append(row)
+    return sorted(kept, key=str)
+
+
+def test_insert_or_ignore_equals_offering_rows_one_by_one(spark):
+    rng = random.Random(4)
+    value = lambda: rng.choice([None, 0, 1, 2, 3, 4, 5])
+    rows, stored = ([tuple(value() for _ in "abc") for _ in range(n)] for n in (60, 3))
+    batch, table = (spark.createDataFrame(r, "a int, b int, c int") for r in (rows, stored))
+    for sets, descending in (([("a", "b"), ("c",)], True), ([("a",), ("b", "c")], False)):
+        got = sorted((tuple(r) for r in insert_or_ignore(batch, table, sets, descending=descending).collect()), key=str)
+        assert got == _one_by_one(rows, stored, [["abc".index(c) for c in s] for s in sets], descending)

@@ -21,7 +21,7 @@ def test_same_result_with_other_partitioning(spark, small_dir, query):
     try:
         spark.conf.set("spark.sql.shuffle.partitions", "3")
         first = _rows(query(spark, small_dir))
-        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        spark.conf.set("spark.sql.shuffle.partitions", "130")
         spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
         second = _rows(query(spark, small_dir))
     finally:

@@ -67,7 +67,7 @@ def test_summary_reads_only_its_columns(spark, small_dir):
         assert "loss_item" not in s and "loss_proof" not in s and "type_name" not in s
 
 
-def test_whole_stage_codegen_covers_parsing(spark, small_dir):
-    plan = items.loss_items(spark, small_dir)._jdf.queryExecution().executedPlan()
-    text = plan.toString()
-    assert "Generate explode" in text or "Generate" in text
+@pytest.mark.parametrize("query", [history.new_losses_per_snapshot, history.item_status_transitions])
+def test_snapshots_are_compared_in_one_pass(spark, small_dir, query):
+    plan = _plan(query(spark, small_dir)).split("Initial Plan")[-1]
+    assert len(re.findall(r"ReadSchema: struct<[^>]*loss_item", plan)) == 1
