@@ -35,20 +35,21 @@ def assign_ids(values: DataFrame, value_col: str, start: Column | int, id_col: s
     their order. Offsets are summed for the first of these columns, then within each
     of its values, so name one with few values first, such as a date.
     """
-    keyed = values.withColumns({
-        "_top": F.struct(F.col(group_cols[0]) if group_cols else F.lit(0)),
-        "_grp": F.struct(*(group_cols or [F.lit(0)])),
-        "_bucket": F.pmod(F.xxhash64(F.col(value_col)), F.lit(buckets)),
-    })
-    counts = keyed.groupBy("_top", "_grp", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_top").rowsBetween(Window.unboundedPreceding, -1)
-    tops = counts.groupBy("_top").agg(F.sum("_n").alias("_n")).select(
-        "_top", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_top_offset"))
-    inside = Window.partitionBy("_top").orderBy("_grp", "_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (counts.withColumn("_offset", F.coalesce(F.sum("_n").over(inside), F.lit(0))).join(tops, "_top")
-               .select("_grp", "_bucket", (F.col("_offset") + F.col("_top_offset")).alias("_offset")))
-    numbered = keyed.drop("_top").join(offsets, ["_grp", "_bucket"])
-    within = Window.partitionBy("_grp", "_bucket").orderBy(F.col(value_col))
+    keyed = values.withColumn("_bucket", F.pmod(F.xxhash64(F.col(value_col)), F.lit(buckets)))
+    top, keys = [], ["_bucket"]
+    if group_cols:
+        keyed = keyed.withColumns({"_top": F.struct(group_cols[0]), "_grp": F.struct(*group_cols)})
+        top, keys = ["_top"], ["_grp", "_bucket"]
+    counts = keyed.groupBy(*top, *keys).agg(F.count(F.lit(1)).alias("_n"))
+    inside = Window.partitionBy(*top).orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(inside), F.lit(0)))
+    if group_cols:
+        before = Window.orderBy("_top").rowsBetween(Window.unboundedPreceding, -1)
+        tops = counts.groupBy("_top").agg(F.sum("_n").alias("_n")).select(
+            "_top", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+        offsets = offsets.join(tops, "_top").withColumn("_offset", F.col("_offset") + F.col("_before"))
+    numbered = keyed.drop("_top").join(offsets.select(*keys, "_offset"), keys)
+    within = Window.partitionBy(*keys).orderBy(F.col(value_col))
     start_col = start if isinstance(start, Column) else F.lit(start)
     new_id = (start_col.cast("bigint") + F.col("_offset") + F.row_number().over(within)).cast("bigint")
     return numbered.withColumn(id_col, new_id).drop("_grp", "_bucket", "_offset")
