@@ -37,21 +37,39 @@ _GROUP = {c: a for a in ALPHABETS for c in a}
 _HEX = "0123456789abcdef"
 
 _TITLED = rf"\b(?:{'|'.join(TITLES)})\b\.? (?P<name>[^\W\d_]+(?:[ -][^\W\d_]+)?)"
+_IP = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)"
+_SSN = r"\d{3}-\d{2}-\d{4}(?![\w-])"
 ENTITIES = re.compile("|".join((
     r"(?P<email>[\w.+%-]+@[\w-]+(?:\.[\w-]+)+)",
     r"""(?i:\b(?:password|passwd|pwd|secret|token|api[_-]?key)\b["']?\s*[=:]\s*["']?)(?P<secret>[^\s"',;]{6,})""",
     r"(?P<key>\bAKIA[0-9A-Z]{16}\b)",
     r"(?P<hex>\b(?=[0-9]*[a-f])(?=[a-f]*[0-9])[0-9a-f]{32,}\b)",
     r"(?P<iban>\b[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?\b)",
-    r"(?<![\w.])(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?![\w]|\.\d)",
-    r"(?<![\w-])(?P<ssn>\d{3}-\d{2}-\d{4})(?![\w-])",
-    r"(?<!\w)(?P<card>\d(?:[ -]?\d){12,18})(?!\w)",
-    r"(?<![\w.])(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]?\d{3,4}|\+\d(?:[ .()-]*\d){7,14})(?!\w)",
+    rf"(?<![\w.])(?P<ip>{_IP})",
+    rf"(?<![\w-])(?P<ssn>{_SSN})",
+    # Neighbouring numbers up to an entity of another kind; card_and_phone_numbers() takes them apart.
+    rf"(?<!\w)(?<!\d\.)(?P<numbers>[+(]*\d+(?!\w)(?:[ .()/+-]{{1,4}}(?!{_IP}|{_SSN}|[\w.+%-]{{1,64}}@)\d+(?!\w))*)",
     _TITLED,
 )))
 #: A text without any of these holds no entity.
 _HINT = re.compile(rf"[\d@]|(?i:password|passwd|pwd|secret|token|api[_-]?key)|\b(?:{'|'.join(TITLES)})\b")
 
+_GAP = r"[ .()/-]{0,3}"
+#: Phone numbers from the first digit, "+" or "(" on; the first form that fits counts. The lengths
+#: by country keep a number that follows out.
+PHONES = [re.compile(rf"(?:{form})(?!\w)") for form in (
+    rf"\+[17](?:{_GAP}\d){{10}}",
+    rf"\+3[34](?: ?\(0\))?(?:{_GAP}\d){{9}}",
+    rf"\+44(?: ?\(0\))?(?:{_GAP}\d){{9,10}}",
+    rf"\+49(?: ?\(0\))?(?:{_GAP}\d){{7,11}}",
+    rf"\+\d(?:{_GAP}\d){{7,14}}",
+    r"\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}",
+    r"\d{2,4}[.-]\d{3,4}[.-]?\d{3,4}",
+)]
+UNDIVIDED_CARD = re.compile(r"\d{13,19}(?!\d)")
+FOUR_DIGITS = re.compile(r"(?<!\S)\d{4}(?!\S)")
+_CARD_GROUP = re.compile(r"[ -]?(\d+)")
+
 
 def luhn_valid(digits: str) -> bool:
     """Whether the last digit checks the others, as in card numbers."""
@@ -64,6 +82,63 @@ def iban_valid(iban: str) -> bool:
     return int("".join(str(int(c, 36)) for c in moved)) % 97 == 1
 
 
+def _card_end(row: str, at: int) -> int | None:
+    """Where a card number ends that starts at ``at``."""
+    if whole := UNDIVIDED_CARD.match(row, at):
+        return whole.end()
+    digits, end, ends = "", at, []
+    while len(digits) < 19 and (group := _CARD_GROUP.match(row, end)):
+        digits, end = digits + group[1], group.end()
+        if 13 <= len(digits) <= 19 and re.match("[3-6]|2[2-7]", digits) and luhn_valid(digits):
+            ends.append((len(digits), end))
+        if len(group[1]) < 4:  # only the last group of a card number is short
+            break
+    usual = {"34": 15, "37": 15, "30": 14, "36": 14, "38": 14}.get(digits[:2], 16)
+    return min(ends, key=lambda x: (x[0] != usual, -x[0]))[1] if ends else None
+
+
+def _phone_end(row: str, at: int) -> int | None:
+    """Where a phone number ends that starts at ``at``."""
+    for form in PHONES:
+        if (match := form.match(row, at)) and sum(map(str.isdigit, match[0])) >= 9:
+            return match.end()
+    return None
+
+
+def _outside(row: str, found: list[tuple[int, int, str]]) -> str:
+    """What stands between the numbers found."""
+    cuts = [0, *(x for start, end, _ in found for x in (start, end)), len(row)]
+    return " ".join(row[a:b] for a, b in zip(cuts[::2], cuts[1::2]))
+
+
+def card_and_phone_numbers(row: str) -> list[tuple[int, int, str]]:
+    """Start, end and kind of the card and phone numbers among neighbouring numbers."""
+    found, end = [], 0
+    for number in re.finditer(r"[+(]*(\d+)", row):
+        if number.start(1) < end:
+            continue
+        if card := _card_end(row, number.start(1)):
+            end = card
+            found.append((number.start(1), end, "card"))
+            continue
+        for start in range(number.start(), number.start(1) + 1):
+            if phone := _phone_end(row, start):
+                end = phone
+                found.append((start, end, "phone"))
+                break
+    if len(FOUR_DIGITS.findall(_outside(row, found))) >= 3:  # in a row of such numbers, some four always look like a card
+        found = [x for x in found if not re.fullmatch(r"\d{4}(?: \d{4})+", row[x[0]:x[1]])]
+    if not found and re.fullmatch(r"\d(?:[ -]?\d){12,18}", row) and luhn_valid(re.sub(r"\D", "", row)):
+        return [(0, len(row), "card")]  # a card number in unusual groups
+    return found
+
+
+def _iban_end(text: str) -> int:
+    """The length of the longest valid account number that ``text`` starts with, or 0."""
+    ends = (m.end() for m in re.finditer(r"\w\b", text))
+    return max((e for e in ends if e >= 15 and iban_valid(text[:e].replace(" ", ""))), default=0)
+
+
 class Surrogates:
     """Surrogates under one secret key."""
 
@@ -170,20 +245,23 @@ class Surrogates:
         """The text with surrogates, and the kind, start and end of each in the new text."""
         if not _HINT.search(text):
             return text, []
-        found = []
-        for match in ENTITIES.finditer(text):
+        found, at = [], 0
+        while match := ENTITIES.search(text, at):
             kind = match.lastgroup
-            value = match[kind]
-            digits = sum(map(str.isdigit, value))
+            start, value = match.start(kind), match[kind]
+            if kind == "numbers":
+                found += [(start + a, start + b, number) for a, b, number in card_and_phone_numbers(value)]
+                at = match.end()
+                continue
             if kind == "name" and not all(w[0].isupper() for w in re.split("[ -]", value)):
                 value = re.split("[ -]", value)[0]
-                if not value[0].isupper():
-                    continue
-            if (kind == "phone" and (digits < 9 or " " in value and not re.search(r"[+(]", value))
-                    or kind == "card" and not value.isdigit() and not luhn_valid(re.sub(r"\D", "", value))
-                    or kind == "iban" and not iban_valid(value.replace(" ", ""))):
-                continue  # rows of plain numbers look alike
-            found.append((match.start(kind), match.start(kind) + len(value), kind))
+            if kind == "iban":
+                value = value[:_iban_end(value)]
+            if not value or kind == "name" and not value[0].isupper():
+                at = match.start() + 1  # another entity may start within
+                continue
+            at = start + len(value)
+            found.append((start, at, kind))
         # A person named once with a title is also meant where the name stands alone.
         names = {w for a, b, kind in found if kind == "name" for w in re.split("[ -]", text[a:b]) if len(w) > 2}
         if names:
