@@ -63,11 +63,19 @@ PHONES = [re.compile(rf"(?:{form})(?!\w)") for form in (
     rf"\+44(?: ?\(0\))?(?:{_GAP}\d){{9,10}}",
     rf"\+49(?: ?\(0\))?(?:{_GAP}\d){{7,11}}",
     rf"\+\d(?:{_GAP}\d){{7,14}}",
+    r"\(0\d{1,4}\)(?:[ /-]{0,3}\d){5,9}",
     r"\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}",
+    r"[2-9]\d\d[ .-][2-9]\d\d[ .-]\d{4}",  # North America
+    r"0[1-9](?:[ .-]\d\d){4}",  # France
+    r"[6-9]\d\d(?:(?:[ .-]\d{3}){2}|(?:[ .-]\d\d){3})|[89]\d[ .-]\d{3}(?:[ .-]\d\d){2}",  # Spain
+    # Germany and Britain: an area code and up to twelve digits in all, if possible without another area code
+    r"(?=0[1-9]\d{1,3}[ /-])0(?:(?:[ /-]{1,3}(?=\d\d)(?!0[1-9]))?\d){8,11}",
+    r"(?=0[1-9]\d{1,3}[ /-])0(?:(?:[ /-]{1,3}(?=\d\d))?\d){8,11}",
+    r"0[1-9]\d{8,10}",
     r"\d{2,4}[.-]\d{3,4}[.-]?\d{3,4}",
 )]
 UNDIVIDED_CARD = re.compile(r"\d{13,19}(?!\d)")
-FOUR_DIGITS = re.compile(r"(?<!\S)\d{4}(?!\S)")
+PLAIN_NUMBER = re.compile(r"(?<!\S)\d+(?!\S)")
 _CARD_GROUP = re.compile(r"[ -]?(\d+)")
 
 
@@ -126,8 +134,11 @@ def card_and_phone_numbers(row: str) -> list[tuple[int, int, str]]:
                 end = phone
                 found.append((start, end, "phone"))
                 break
-    if len(FOUR_DIGITS.findall(_outside(row, found))) >= 3:  # in a row of such numbers, some four always look like a card
-        found = [x for x in found if not re.fullmatch(r"\d{4}(?: \d{4})+", row[x[0]:x[1]])]
+    # In a longer row of plain numbers, some always look like a card or phone number.
+    others = PLAIN_NUMBER.findall(_outside(row, found))
+    for kind, many in (("card", sum(len(n) == 4 for n in others) >= 3), ("phone", len(others) >= 3)):
+        if many:
+            found = [x for x in found if x[2] != kind or not re.fullmatch(r"\d+(?: \d+)+", row[x[0]:x[1]])]
     if not found and re.fullmatch(r"\d(?:[ -]?\d){12,18}", row) and luhn_valid(re.sub(r"\D", "", row)):
         return [(0, len(row), "card")]  # a card number in unusual groups
     return found
