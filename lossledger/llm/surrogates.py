@@ -10,6 +10,10 @@ entities never share one, whatever the corpus holds, and no table of entities
 has to be kept or compared. Each result is checked: where it breaks a rule of its
 kind, or is the entity itself, the permutation is applied again, which keeps
 distinct entities distinct.
+
+People are found by a title before the name, or by a given name of the lists below
+before a capitalised surname, and then wherever parts of that name stand alone. Other
+names without a title stay, as do those with a title behind them or in another script.
 """
 
 from __future__ import annotations
@@ -32,11 +36,20 @@ TITLES = ("Mr", "Mrs", "Ms", "Dr", "Herr", "Frau", "Monsieur", "Madame", "Mme",
 
 #: Letters are replaced within their group, so that words stay pronounceable and keep their script.
 ALPHABETS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "àâäáèéêëíîïóôöúùûü", "çñß", "0123456789",
-             "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρσςτφχψ")
+             "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρσςτφχψ",
+             "אבגדהוזחטיךכלםמןנסעףפץצקרשת", "ءآأؤإئابةتثجحخدذرزسشصضطظعغفقكلمنهوىي",
+             *("".join(map(chr, range(a, b))) for a, b in (
+                 (0x905, 0x93A), (0xE01, 0xE2F), (0x3041, 0x3097), (0x30A1, 0x30FB), (0x4E00, 0xA000), (0xAC00, 0xD7A4))))
 _GROUP = {c: a for a in ALPHABETS for c in a}
 _HEX = "0123456789abcdef"
 
 _TITLED = rf"\b(?:{'|'.join(TITLES)})\b\.? (?P<name>[^\W\d_]+(?:[ -][^\W\d_]+)?)"
+_GIVEN = rf"(?:{'|'.join((*FEMALE_NAMES, *MALE_NAMES))})"
+_CAPITAL = r"(?![a-zß-öø-ÿ])[^\W\d_]"
+_PERSON = (rf"(?=[A-Z])\b(?P<person>{_GIVEN}(?:-{_CAPITAL}[^\W\d_]+)?(?: {_CAPITAL}\.)?(?: (?:von|van|der|den|de|del|la|le|du))*"
+           rf" {_CAPITAL}[^\W\d_]+(?:-{_CAPITAL}[^\W\d_]+)?)")
+#: Scripts written without blanks between words.
+_UNSPACED = re.compile("[\u0e01-\u0e2e\u3041-\u30fa\u4e00-\u9fff]")
 _IP = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)"
 _SSN = r"\d{3}-\d{2}-\d{4}(?![\w-])"
 ENTITIES = re.compile("|".join((
@@ -49,10 +62,11 @@ ENTITIES = re.compile("|".join((
     rf"(?<![\w-])(?P<ssn>{_SSN})",
     # Neighbouring numbers up to an entity of another kind; card_and_phone_numbers() takes them apart.
     rf"(?<!\w)(?<!\d\.)(?P<numbers>[+(]*\d+(?!\w)(?:[ .()/+-]{{1,4}}(?!{_IP}|{_SSN}|[\w.+%-]{{1,64}}@)\d+(?!\w))*)",
+    _PERSON,
     _TITLED,
 )))
 #: A text without any of these holds no entity.
-_HINT = re.compile(rf"[\d@]|(?i:password|passwd|pwd|secret|token|api[_-]?key)|\b(?:{'|'.join(TITLES)})\b")
+_HINT = re.compile(rf"[\d@]|(?i:password|passwd|pwd|secret|token|api[_-]?key)|AKIA|(?=[A-Z])\b(?:{'|'.join(TITLES)}|{_GIVEN})\b")
 
 _GAP = r"[ .()/-]{0,3}"
 #: Phone numbers from the first digit, "+" or "(" on; the first form that fits counts. The lengths
@@ -144,6 +158,17 @@ def card_and_phone_numbers(row: str) -> list[tuple[int, int, str]]:
     return found
 
 
+def _name_after_title(words: str) -> str:
+    """The part of one or two words after a title that is a name."""
+    first, *second = re.split("[ -]", words)
+    if first[0].islower():
+        return ""
+    if _UNSPACED.match(first):
+        return first if len(first) <= 4 else first[:3]
+    # Both words have capitals, or their script has none.
+    return words if second and not second[0][0].islower() and second[0][0].isupper() == first[0].isupper() else first
+
+
 def _iban_end(text: str) -> int:
     """The length of the longest valid account number that ``text`` starts with, or 0."""
     ends = (m.end() for m in re.finditer(r"\w\b", text))
@@ -194,7 +219,7 @@ class Surrogates:
             value = value * len(group) + group.index(c)
         if size < 2:
             return text
-        form = f"{tweak}|{'|'.join(groups)}"
+        form = f"{tweak}|{'|'.join(g[:40] for g in groups)}"
         while True:
             value = self._next(value, size, form)
             rest, letters = value, []
@@ -215,6 +240,10 @@ class Surrogates:
         for names in (FEMALE_NAMES, MALE_NAMES):
             if word in names:
                 return names[self._next(names.index(word), len(names), "name")]
+        if word[0].islower():
+            return word  # "von", "de"
+        if not word[0].isupper():
+            return self.same_form(word, "name")
         known = {*FEMALE_NAMES, *MALE_NAMES}
         # The last letter stays; it carries the gender of many names.
         return self.same_form(word[:-1], f"name{word[-1:]}", lambda s: s + word[-1:] not in known) + word[-1:]
@@ -264,20 +293,21 @@ class Surrogates:
                 found += [(start + a, start + b, number) for a, b, number in card_and_phone_numbers(value)]
                 at = match.end()
                 continue
-            if kind == "name" and not all(w[0].isupper() for w in re.split("[ -]", value)):
-                value = re.split("[ -]", value)[0]
+            if kind == "name":
+                value = _name_after_title(value)
             if kind == "iban":
                 value = value[:_iban_end(value)]
-            if not value or kind == "name" and not value[0].isupper():
+            if not value:
                 at = match.start() + 1  # another entity may start within
                 continue
             at = start + len(value)
-            found.append((start, at, kind))
-        # A person named once with a title is also meant where the name stands alone.
-        names = {w for a, b, kind in found if kind == "name" for w in re.split("[ -]", text[a:b]) if len(w) > 2}
+            found.append((start, at, "name" if kind == "person" else kind))
+        # A person named once in full or with a title is also meant where the name stands alone.
+        names = {w for a, b, kind in found if kind == "name" for w in re.findall(r"[^\W\d_]+", text[a:b])
+                 if not w[0].islower() and len(w) > (1 if _UNSPACED.match(w) else 2)}
         if names:
             taken = [(a, b) for a, b, _ in found]
-            for match in re.finditer(rf"\b(?:{'|'.join(map(re.escape, sorted(names)))})\b", text):
+            for match in re.finditer("|".join(w if _UNSPACED.match(w) else rf"\b{w}\b" for w in sorted(names)), text):
                 if not any(a < match.end() and match.start() < b for a, b in taken):
                     found.append((match.start(), match.end(), "name"))
             found.sort()
