@@ -2,18 +2,18 @@
 
 Every context is a restaurant whose customers are the words that follow it, and a
 table serves one word. A customer who opens a table sends one to the parent
-restaurant, which all contexts share and which has seen every word; its own
-parent is the uniform distribution. Contexts are the preceding word where that makes
-up a thousandth of the corpus or more (so there are a thousand at most), and else the
-preceding word's ending. Seating is sampled by Gibbs sweeps, which reseat all
-customers of a dish given the rest, and the predictive probabilities of several
+restaurant. Every preceding word is a context of its own; its parent is shared by the
+words with the same ending, theirs by all and has seen every word, and the last
+parent is the uniform distribution. Seating is sampled by Gibbs sweeps, which reseat
+all customers of a dish given the rest, and the predictive probabilities of several
 sweeps are averaged.
 
 How the work is spread: texts are turned into blocks of word numbers once. Each
 block asks for the words and (word, context) pairs it holds, with its counts, and
 the questions are dealt out by word. A task then has all restaurants' customers for
-its words, seats them, and answers each block in the order it asked. So what moves
-are arrays of distinct pairs, not tokens, and no table of words is held whole anywhere.
+its words, seats them, and answers each block in the order it asked. Before that, the
+tasks add up each context's tables, dealt out by context. So what moves are arrays of
+distinct pairs, not tokens, and no table of words is held whole anywhere.
 """
 
 from __future__ import annotations
@@ -33,14 +33,13 @@ from lossledger.session import checkpoint_dir
 
 #: Tokens of a block; a longer text makes a block of its own.
 BLOCK_TOKENS = 1_000_000
-#: A preceding word with this share of all tokens is a context of its own.
-FREQUENT = 1e-3
-ENDINGS = 256  # contexts by the last two bytes of other preceding words
-_START = ENDINGS  # the context of a text's first token
+ENDINGS = 256  # groups of preceding words by their last two bytes
+_START = ENDINGS  # the context of a text's first token, and its group
+_GROUP_BITS = 9  # a context's number is its word's, with the group in the lowest bits
 _END = xxhash.xxh64_intdigest(b" ", 42)  # the end token; no word holds a blank
 
 _BLOCK = ("block long, ids array<{id}>, lengths array<int>, held_out array<boolean>, train_tokens long, "
-          "frequent array<struct<word:long,count:long>>, tokens binary, words binary, endings binary")
+          "tokens binary, words binary, endings binary")
 _QUESTION = "part int, block long, words binary, widths binary, contexts binary, counts binary"
 
 
@@ -79,12 +78,9 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = np.fromiter((_END if w == b" " else xxhash.xxh64_intdigest(w, 42) for w in numbers), "<u8", len(numbers))
         endings = np.fromiter((zlib.crc32(w[-2:]) % ENDINGS for w in numbers), np.uint8, len(numbers))
         tokens, trained = np.concatenate(texts), np.repeat(~np.array(held), lengths)
-        counts = np.bincount(tokens[trained], minlength=len(words))
-        often = np.flatnonzero(counts >= max(1, FREQUENT / 2 * trained.sum()))
-        frequent = [{"word": int(w), "count": int(c)} for w, c in zip(words[often].view(np.int64), counts[often])]
-        row = [name, ids, lengths, held, int(trained.sum()), frequent, _packed(tokens), words.tobytes(), _packed(endings)]
+        row = [name, ids, lengths, held, int(trained.sum()), _packed(tokens), words.tobytes(), _packed(endings)]
         types = [pa.int64(), pa.list_(id_type), pa.list_(pa.int32()), pa.list_(pa.bool_()), pa.int64(),
-                 pa.list_(pa.struct([("word", pa.int64()), ("count", pa.int64())])), *[pa.binary()] * 3]
+                 *[pa.binary()] * 3]
         name += 1
         return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)],
                                           [c.split()[0] for c in _BLOCK.split(", ")])
@@ -115,21 +111,20 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class _Pairs:
     """The distinct words and (word, context) pairs of a block, in the order in which it asks for them."""
 
-    def __init__(self, tokens: bytes, words: bytes, endings: bytes, lengths: list, frequent: np.ndarray, parts: int):
+    def __init__(self, tokens: bytes, words: bytes, endings: bytes, lengths: list, parts: int):
         self.words = np.frombuffer(words, "<u8")
         self.tokens, lengths = _unpacked(tokens, "<u4").astype(np.int64), np.array(lengths)
-        context = _unpacked(endings, np.uint8).astype(np.int64)
-        if len(frequent):
-            at = np.minimum(np.searchsorted(frequent, self.words), len(frequent) - 1)
-            context = np.where(frequent[at] == self.words, _START + 1 + at, context)
-        before = np.r_[_START, context[self.tokens[:-1]]]
-        before[np.cumsum(lengths)[:-1]] = _START
+        groups = _unpacked(endings, np.uint8).astype("<u8")
+        contexts = np.r_[self.words >> np.uint64(_GROUP_BITS) << np.uint64(_GROUP_BITS) | groups, np.uint64(_START)]
+        start = len(self.words)
+        before = np.r_[start, self.tokens[:-1]]
+        before[np.cumsum(lengths)[:-1]] = start
         self.part = (self.words % np.uint64(parts)).astype(np.int64)
         self.order = np.lexsort((self.words, self.part))
         place = np.empty(len(self.words), np.int64)
         place[self.order] = np.arange(len(self.words))
-        pairs, self.pair_of_token = np.unique(place[self.tokens] << 16 | before, return_inverse=True)
-        self.word_of_pair, self.context = pairs >> 16, (pairs & 0xFFFF).astype("<u2")
+        pairs, self.pair_of_token = np.unique(place[self.tokens] * (start + 1) + before, return_inverse=True)
+        self.word_of_pair, self.context = pairs // (start + 1), contexts[pairs % (start + 1)]
 
 
 def _seat(customers: np.ndarray, opening: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -153,39 +148,63 @@ def _seat(customers: np.ndarray, opening: np.ndarray, discount: float, rng: np.r
 class _Restaurants:
     """All customers for the words of one part, as asked by every block."""
 
-    def __init__(self, questions: list[dict], contexts: int):
+    def __init__(self, questions: list[dict]):
         words = np.concatenate([np.frombuffer(q["words"], "<u8") for q in questions])
-        widths = np.concatenate([_unpacked(q["widths"], "<u2") for q in questions]).astype(np.int64)
-        context = np.concatenate([_unpacked(q["contexts"], "<u2") for q in questions]).astype(np.int64)
+        widths = np.concatenate([_unpacked(q["widths"], "<u4") for q in questions]).astype(np.int64)
+        contexts = np.concatenate([_unpacked(q["contexts"], "<u8") for q in questions])
         counts = np.concatenate([_unpacked(q["counts"], "<u4") for q in questions])
         distinct, self.word_asked = np.unique(words, return_inverse=True)
-        pairs, self.pair_asked = np.unique(np.repeat(self.word_asked, widths) * contexts + context, return_inverse=True)
+        self.contexts, context = np.unique(contexts, return_inverse=True)
+        pairs, self.pair_asked = np.unique(np.repeat(self.word_asked, widths) * len(self.contexts) + context,
+                                           return_inverse=True)
         self.customers = np.bincount(self.pair_asked, counts, len(pairs)).astype(np.int64)
-        self.word, self.context = pairs // contexts, pairs % contexts
-        self.word_counts = np.bincount(self.word, self.customers, len(distinct)).astype(np.int64)
+        word, self.context = pairs // len(self.contexts), pairs % len(self.contexts)
+        self.word_counts = np.bincount(word, self.customers, len(distinct)).astype(np.int64)
+        group = (self.contexts & np.uint64((1 << _GROUP_BITS) - 1)).astype(np.int64)[self.context]
+        dishes, self.dish = np.unique(word << _GROUP_BITS | group, return_inverse=True)  # in the groups' restaurants
+        self.word, self.group = dishes >> _GROUP_BITS, dishes & ((1 << _GROUP_BITS) - 1)
 
-    def sweeps(self, model: PitmanYor, totals: dict, seed: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """After each Gibbs sweep: tables by pair, parent tables by word, and the parent's probability by word."""
+    def by_context(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.context, values, len(self.contexts))
+
+    def by_group(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.group, values, _START + 1)
+
+    def sweeps(self, model: PitmanYor, totals: dict, seed: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """After each Gibbs sweep: tables by pair, customers, tables and probability by dish of a group, root tables by word."""
         rng = np.random.default_rng(seed)
         base = 1 / (totals["vocabulary"] + 1)
-        parent = self.word_counts / max(totals["tokens"], 1) + base * 1e-3
-        weight = model.strength + model.discount * totals["context_tables"]
+        root = self.word_counts / max(totals["tokens"], 1) + base * 1e-3
+        chance = root[self.word]
+        weight = (model.strength + model.discount * totals["context_tables"])[self.context]
+        group_weight = (model.strength + model.discount * totals["group_tables"])[self.group]
+        group_customers = model.strength + totals["group_customers"][self.group]
+        shared = model.parent_strength + model.parent_discount * totals["parent_tables"]
         for sweep in range(model.burn_in + model.samples):
-            tables = _seat(self.customers, weight[self.context] * parent[self.word], model.discount, rng)
-            sent = np.bincount(self.word, tables, len(self.word_counts)).astype(np.int64)
-            shared = model.parent_strength + model.parent_discount * totals["parent_tables"]
-            own = _seat(sent, np.full(len(sent), shared * base), model.parent_discount, rng)
-            parent = ((sent - model.parent_discount * own + shared * base)
-                      / (model.parent_strength + totals["parent_customers"]))
+            tables = _seat(self.customers, weight * chance[self.dish], model.discount, rng)
+            sent = np.bincount(self.dish, tables, len(self.word)).astype(np.int64)
+            group_tables = _seat(sent, group_weight * root[self.word], model.discount, rng)
+            arrived = np.bincount(self.word, group_tables, len(self.word_counts)).astype(np.int64)
+            own = _seat(arrived, np.full(len(arrived), shared * base), model.parent_discount, rng)
+            root = ((arrived - model.parent_discount * own + shared * base)
+                    / (model.parent_strength + totals["parent_customers"]))
+            chance = (sent - model.discount * group_tables + group_weight * root[self.word]) / group_customers
             if sweep >= model.burn_in:
-                yield tables, own, parent
+                yield tables, sent, group_tables, chance, own
+
 
+def _owners(contexts: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """An order of the contexts by the part that adds them up, and where each part begins in it."""
+    owner = (contexts >> np.uint64(_GROUP_BITS)) % np.uint64(parts)
+    order = np.argsort(owner, kind="stable")
+    return order, np.searchsorted(owner[order], np.arange(parts + 1, dtype=np.uint64))
 
-def _by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
+
+def _by_part(batches: Iterator[pa.RecordBatch], key: str = "part") -> Iterator[list[dict]]:
     rows: list[dict] = []
     for batch in batches:
         for row in batch.to_pylist():
-            if rows and rows[0]["part"] != row["part"]:
+            if rows and rows[0][key] != row[key]:
                 yield rows
                 rows = []
             rows.append(row)
@@ -209,19 +228,15 @@ def score_texts(documents: DataFrame, model: PitmanYor = PitmanYor(), id_col: st
     kind = documents.schema[id_col].dataType.simpleString()
     blocks = documents.select(F.col(id_col), F.col(text_col)).mapInArrow(_blocks, _BLOCK.format(id=kind)).checkpoint()
     n_blocks, tokens = blocks.agg(F.count(F.lit(1)), F.coalesce(F.sum("train_tokens"), F.lit(0))).first()
-    often = (blocks.select(F.explode("frequent").alias("f")).groupBy("f.word").agg(F.sum("f.count").alias("n"))
-             .where(F.col("n") >= max(1, FREQUENT * tokens)).select("word").collect())
-    frequent = np.sort(np.array([r[0] for r in often], np.int64).view("<u8"))
-    contexts = _START + 1 + len(frequent)
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_blocks)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                pairs = _Pairs(row["tokens"], row["words"], row["endings"], row["lengths"], frequent, parts)
+                pairs = _Pairs(row["tokens"], row["words"], row["endings"], row["lengths"], parts)
                 trained = np.repeat(~np.array(row["held_out"]), row["lengths"])
                 counts = np.bincount(pairs.pair_of_token[trained], minlength=len(pairs.context)).astype("<u4")
-                widths = np.bincount(pairs.word_of_pair, minlength=len(pairs.words)).astype("<u2")
+                widths = np.bincount(pairs.word_of_pair, minlength=len(pairs.words)).astype("<u4")
                 in_order = pairs.part[pairs.order]
                 word_cuts = np.searchsorted(in_order, np.arange(parts + 1))
                 pair_cuts = np.r_[0, np.cumsum(widths, dtype=np.int64)][word_cuts]
@@ -234,43 +249,77 @@ def score_texts(documents: DataFrame, model: PitmanYor = PitmanYor(), id_col: st
                     [c.split()[0] for c in _QUESTION.split(", ")])
 
     columns = ["block", "tokens", "words", "endings", "lengths", "held_out"]
-    questions = (blocks.select(*columns).mapInArrow(ask, _QUESTION)
-                 .repartition(parts, "part").sortWithinPartitions("part", "block").checkpoint())
+    questions = blocks.select(*columns).mapInArrow(ask, _QUESTION)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sums that restaurants in other parts need: by context, and for the parent under -1."""
+        """Sums that restaurants in other parts need: by context for its owner, and by group and for the root under -1."""
         for rows in _by_part(batches):
-            here = _Restaurants(rows, contexts)
-            types = np.bincount(here.context, here.customers > 0, contexts)
-            known = np.count_nonzero(here.word_counts)
-            # Words are dealt evenly, so the other parts look like this one until their sums are known.
-            guess = {"vocabulary": known * parts, "tokens": tokens, "context_tables": types * parts,
-                     "parent_tables": known * parts, "parent_customers": types.sum() * parts}
-            tables, own, _ = list(here.sweeps(model, guess, rows[0]["part"]))[-1]
+            here = _Restaurants(rows)
+            part, known = rows[0]["part"], np.count_nonzero(here.word_counts)
+            types = here.by_context(here.customers > 0)
+            group_types = here.by_group(np.bincount(here.dish, here.customers, len(here.word)) > 0)
+            group_customers = here.by_group(np.bincount(here.dish, here.customers > 0, len(here.word)))
+            # Words are dealt evenly, so the other parts look like this one until their sums are known;
+            # a context's first word here says nothing about them, as it is here because of that word.
+            guess = {"vocabulary": known * parts, "tokens": tokens,
+                     "context_tables": np.maximum(types - 1, 0) * parts + np.minimum(types, 1),
+                     "group_tables": group_types * parts, "group_customers": group_customers * parts,
+                     "parent_tables": known * parts, "parent_customers": group_types.sum() * parts}
+            tables, sent, group_tables, _, own = list(here.sweeps(model, guess, part))[-1]
+            order, cuts = _owners(here.contexts, parts)
+            sums = [x[order].astype("<u8") for x in (here.contexts, here.by_context(here.customers), here.by_context(tables))]
+            found = [(owner, part, *(_packed(x[a:b]) for x in sums))
+                     for owner, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+            found.append((-1, part, *(_packed(np.r_[x, y].astype("<u8")) for x, y in (
+                (known, here.by_group(sent)), (own.sum(), here.by_group(group_tables)))), b""))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(zip(*found), [pa.int32(), pa.int32(), *[pa.binary()] * 3])],
+                ["owner", "part", "contexts", "customers", "tables"])
+
+    sums = (questions.repartition(parts, "part").sortWithinPartitions("part", "block")
+            .mapInArrow(count, "owner int, part int, contexts binary, customers binary, tables binary").checkpoint())
+    root_and_groups = np.zeros((2, _START + 2))
+    for row in sums.where("owner = -1").select("contexts", "customers").toLocalIterator():
+        root_and_groups += [_unpacked(x, "<u8") for x in row]
+    (vocabulary, *group_customers), (parent_tables, *group_tables) = root_and_groups
+    totals = {"vocabulary": vocabulary, "tokens": tokens, "group_customers": np.array(group_customers),
+              "group_tables": np.array(group_tables), "parent_tables": parent_tables, "parent_customers": sum(group_tables)}
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each context's customers and tables in all parts, for every part that has it; ``block`` is -1 - owner."""
+        for rows in _by_part(batches, "owner"):
+            asked = [_unpacked(r["contexts"], "<u8") for r in rows]
+            _, place = np.unique(np.concatenate(asked), return_inverse=True)
+            customers, tables = (np.bincount(place, np.concatenate([_unpacked(r[c], "<u8") for r in rows])).astype("<u8")[place]
+                                 for c in ("customers", "tables"))
+            cuts = np.r_[0, np.cumsum([len(a) for a in asked])]
+            found = [(r["part"], -1 - r["owner"], b"", b"", _packed(tables[a:b]), _packed(customers[a:b]))
+                     for r, a, b in zip(rows, cuts, cuts[1:])]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(-1, contexts)),
-                 pa.array(np.r_[known, np.bincount(here.context, here.customers, contexts)]),
-                 pa.array(np.r_[own.sum(), np.bincount(here.context, tables, contexts)])], ["context", "customers", "tables"])
+                [pa.array(c, t) for c, t in zip(zip(*found), [pa.int32(), pa.int64(), *[pa.binary()] * 4])],
+                [c.split()[0] for c in _QUESTION.split(", ")])
 
-    sums = {r[0]: (r[1], r[2]) for r in questions.mapInArrow(count, "context long, customers double, tables double")
-            .groupBy("context").agg(F.sum("customers"), F.sum("tables")).collect()}
-    vocabulary, parent_tables = sums.pop(-1, (0.0, 0.0))
-    context_customers, context_tables = (np.array([sums.get(c, (0.0, 0.0))[i] for c in range(contexts)]) for i in (0, 1))
-    totals = {"vocabulary": vocabulary, "tokens": tokens, "context_tables": context_tables,
-              "parent_tables": parent_tables, "parent_customers": context_tables.sum()}
+    context_sums = (sums.where("owner >= 0").repartition(parts, "owner").sortWithinPartitions("owner", "part")
+                    .mapInArrow(add_up, _QUESTION))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _by_part(batches):
-            here = _Restaurants(rows, contexts)
+            added = [r for r in reversed(rows) if r["block"] < 0]  # by owner
+            rows = [r for r in rows if r["block"] >= 0]
+            here = _Restaurants(rows)
+            order, _ = _owners(here.contexts, parts)
+            context_tables, context_customers = np.empty((2, len(order)))
+            context_tables[order] = np.concatenate([_unpacked(r["contexts"], "<u8") for r in added])
+            context_customers[order] = np.concatenate([_unpacked(r["counts"], "<u8") for r in added])
             chance, weight = np.zeros(len(here.customers)), model.strength + model.discount * context_tables
-            for tables, _, parent in here.sweeps(model, totals, rows[0]["part"]):
-                chance += ((here.customers - model.discount * tables + weight[here.context] * parent[here.word])
+            for tables, _, _, parent, _ in here.sweeps(model, totals | {"context_tables": context_tables}, rows[0]["part"]):
+                chance += ((here.customers - model.discount * tables + weight[here.context] * parent[here.dish])
                            / (model.strength + context_customers[here.context]))
             logs = np.log10(chance / model.samples).astype("<f4")[here.pair_asked]
             counts = here.word_counts.astype("<u8")[here.word_asked]
             word_at = pair_at = 0
             for row in rows:
-                widths = _unpacked(row["widths"], "<u2")
+                widths = _unpacked(row["widths"], "<u4")
                 words, pairs = len(widths), int(widths.sum(dtype=np.int64))
                 found = [row["part"], row["block"], _packed(counts[word_at:word_at + words]),
                          _packed(logs[pair_at:pair_at + pairs])]
@@ -279,13 +328,15 @@ def score_texts(documents: DataFrame, model: PitmanYor = PitmanYor(), id_col: st
                     [pa.array([v], t) for v, t in zip(found, (pa.int32(), pa.int64(), pa.binary(), pa.binary()))],
                     ["part", "block", "counts", "logs"])
 
-    answers = (questions.mapInArrow(answer, "part int, block long, counts binary, logs binary").groupBy("block")
+    answers = (questions.union(context_sums).repartition(parts, "part").sortWithinPartitions("part", "block")
+               .mapInArrow(answer, "part int, block long, counts binary, logs binary")
+               .groupBy("block")
                .agg(F.sort_array(F.collect_list(F.struct("part", "counts", "logs"))).alias("answers")))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                pairs = _Pairs(row["tokens"], row["words"], row["endings"], row["lengths"], frequent, parts)
+                pairs = _Pairs(row["tokens"], row["words"], row["endings"], row["lengths"], parts)
                 counts = np.empty(len(pairs.words))
                 counts[pairs.order] = np.concatenate([_unpacked(a["counts"], "<u8") for a in row["answers"]])
                 logs = np.concatenate([_unpacked(a["logs"], "<f4") for a in row["answers"]]).astype(float)
