@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossledger.llm import (fertility, mixing, neighbour_graph, packing, pitman_yor, simhash, surrogates, token_counts,
-                            url_filter, weak_labels)
+from lossledger.llm import (decontaminate, fertility, mixing, neighbour_graph, packing, pitman_yor, ranked_search, simhash,
+                            surrogates, token_counts, url_filter, weak_labels)
 
 #: Weights that the sources of the corpus take in turn, and the size of the mix in corpus sizes.
 MIX_WEIGHTS = (3, 1, 2)
@@ -85,3 +85,20 @@ def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
                                                      (url_filter.ALLOWED_EXAMPLES, False)) for url in urls]
     classifier = url_filter.fit_url_classifier(spark.createDataFrame(examples, "url string, blocked boolean"))
     return url_filter.judge_urls(_table(spark, data_dir, "pages"), URL_RULES, classifier)
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document stand verbatim in benchmark items, and in how many items.
+
+    The items are named by the SHA-256 of their ids, sorted as text and joined by commas.
+    """
+    found = decontaminate.verbatim_matches(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    items = F.array_sort(F.array_distinct(F.transform("matches", lambda m: m.item_id.cast("string"))))
+    return found.select(
+        "doc_id", "n_words", decontaminate.words_hit(F.col("matches")).alias("n_hit"), F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", items), 256).alias("items_sha256"), (F.size("matches") > 0).alias("contaminated"))
+
+
+def documents_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.best_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
