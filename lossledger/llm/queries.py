@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossledger.llm import (decontaminate, fertility, mixing, neighbour_graph, packing, pitman_yor, ranked_search, simhash,
-                            surrogates, token_counts, url_filter, weak_labels)
+from lossledger.llm import (collocations, decontaminate, fertility, mixing, neighbour_graph, packing, pitman_yor, ranked_search,
+                            simhash, surrogates, token_counts, url_filter, weak_labels)
 
 #: Weights that the sources of the corpus take in turn, and the size of the mix in corpus sizes.
 MIX_WEIGHTS = (3, 1, 2)
@@ -102,3 +102,8 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return ranked_search.best_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def corpus_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of two or three words of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))
