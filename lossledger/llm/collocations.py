@@ -31,11 +31,13 @@ from lossledger.llm.token_counts import byte_balanced
 from lossledger.session import fresh_work_dir
 
 #: Text whose edges are summed up before they are sent on.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 #: Text whose edges are summed up at once after the shuffle.
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 4 << 20
 #: Edges that may wait for summing up in one task.
-_WAITING_EDGES = 1 << 21
+_WAITING_EDGES = 1 << 20
+#: Edges in one row, so that Arrow batches stay small whatever their number of rows.
+_EDGES_IN_ROW = 128
 
 #: Ends a piece of text. As it cannot be part of a word, it also marks the end among words.
 _END = b"."
@@ -101,7 +103,8 @@ def _deal_edges(longest: int, buckets: int):
                     hashes = np.fromiter((xxhash.xxh64_intdigest(w) for w in words), np.uint64, len(words))
                     bucket = (hashes[edges[:, 0]] * np.uint64(3) + hashes[edges[:, 1]]) % np.uint64(buckets)
                     order = np.argsort(bucket, kind="stable")
-                    starts = np.r_[_starts(bucket[order][:, None]), len(order)]
+                    starts = np.union1d(_starts(bucket[order][:, None]), np.arange(0, len(order), _EDGES_IN_ROW))
+                    starts = np.r_[starts, len(order)]
                     flat = pa.array(words, pa.binary()).cast(pa.string()).take(pa.array(edges[order].ravel()))
                     rows = pc.binary_join(pa.ListArray.from_arrays(pa.array(starts * longest, pa.int32()), flat), "\n")
                     counts = counts[order].astype("<i8")
@@ -118,9 +121,9 @@ class _Bucket:
     def __init__(self, longest: int):
         self.longest, self.waiting, self.edges, self.counts = longest, 0, [], []
 
-    def add(self, edges: pa.Scalar, counts: pa.Scalar) -> None:
-        self.edges.append(pc.split_pattern(pa.array([edges.as_py()]), "\n").flatten())
-        self.counts.append(np.frombuffer(counts.as_py(), "<i8"))
+    def add(self, edges: pa.Array, counts: pa.Array) -> None:
+        self.edges.append(pc.split_pattern(edges, "\n").flatten())
+        self.counts.append(np.frombuffer(b"".join(counts.to_pylist()), "<i8"))
         self.waiting += len(self.counts[-1])
         if self.waiting > _WAITING_EDGES:
             words, edges, counts = self.sum()
@@ -153,12 +156,14 @@ def _sum_edges(longest: int, least: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, bucket = None, None
         for batch in batches:
-            for number, lang, edges, counts in zip(*batch.columns):
-                if (number.as_py(), lang.as_py()) != key:
+            keys = list(zip(*(c.to_pylist() for c in batch.columns[:2])))
+            starts = [i for i in range(len(keys)) if i == 0 or keys[i] != keys[i - 1]]
+            for start, stop in zip(starts, [*starts[1:], len(keys)]):
+                if keys[start] != key:
                     if bucket:
                         yield from bucket.flows(key[1], least)
-                    key, bucket = (number.as_py(), lang.as_py()), _Bucket(longest)
-                bucket.add(edges, counts)
+                    key, bucket = keys[start], _Bucket(longest)
+                bucket.add(*(c.slice(start, stop - start) for c in batch.columns[2:]))
         if bucket:
             yield from bucket.flows(key[1], least)
     return run
@@ -177,9 +182,11 @@ def phrase_counts(documents: DataFrame, longest: int = 3, least: int = 10, text_
     spark = documents.sparkSession
     texts = documents.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = size // BUCKET_BYTES + 1
+    parts = min(buckets, int(spark.conf.get("spark.sql.shuffle.partitions")))
     path = fresh_work_dir(spark, "phrases")
-    (texts.mapInArrow(_deal_edges(longest, size // BUCKET_BYTES + 1), "bucket long, lang string, edges string, counts binary")
-     .repartition("bucket").sortWithinPartitions("bucket", "lang")
+    (texts.mapInArrow(_deal_edges(longest, buckets), "bucket long, lang string, edges string, counts binary")
+     .repartitionById(parts, (F.col("bucket") % parts).cast("int")).sortWithinPartitions("bucket", "lang")
      .mapInArrow(_sum_edges(longest, least), "lang string, words int, phrase string, n long").write.parquet(path))
     flows = spark.read.parquet(path)
     single = flows.where("words = 1").groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))

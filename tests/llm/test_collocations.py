@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,10 +67,8 @@ def test_collocations_are_those_of_a_plain_count(documents, monkeypatch, longest
 def test_waiting_edges_are_summed_up(monkeypatch):
     monkeypatch.setattr(collocations, "_WAITING_EDGES", 3)
     bucket = collocations._Bucket(2)
-    import numpy as np
-    import pyarrow as pa
     for _ in range(9):
-        bucket.add(pa.scalar("a\nb\na\n."), pa.scalar(np.array([2, 1], "<i8").tobytes()))
+        bucket.add(pa.array(["a\nb", "a\n."]), pa.array([np.array([n], "<i8").tobytes() for n in (2, 1)]))
     rows = [r for batch in bucket.flows("en", 5) for r in batch.to_pylist()]
     assert [(r["phrase"], r["n"]) for r in rows] == [("a", 27), ("a b", 18)]
 
