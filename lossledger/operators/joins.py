@@ -6,10 +6,25 @@ size of a side allows it, and splits the partitions of a hot key otherwise.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def match(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on columns that have the same names on both sides, NULL matching NULL; the columns appear once.
+
+    Snapshots are matched this way: a rule may give a tag no label, and such
+    a snapshot is one like any other.
+    """
+    other = right.withColumnsRenamed({k: f"_match_{k}" for k in keys})
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_match_{k}")) for k in keys])
+    return left.join(other, same, how).drop(*[f"_match_{k}" for k in keys])
+
+
 def semi_lookup(stored: DataFrame, batch: DataFrame, stored_key: str, batch_key: str | Column) -> DataFrame:
     """Whole ``stored`` rows whose key occurs in a batch column; NULL never matches."""
     keys = batch.select((F.col(batch_key) if isinstance(batch_key, str) else batch_key).alias("_lookup_key"))

@@ -170,12 +170,3 @@ def tag_names(names: DataFrame, rules: DataFrame, name_col: str = "file_name",
     keep = [c for c in names.columns if c not in values]
     return out.select(*[F.col(c) for c in keep], *[v.alias(k) for k, v in values.items()],
                       error.alias("tag_error"))
-
-
-def add_tags(df: DataFrame, tags: dict[str, Column | str], leftside: bool = False) -> DataFrame:
-    """Add tag columns, replacing any of the same name; optionally put them first."""
-    cols = {k: (v if isinstance(v, Column) else F.lit(v)) for k, v in tags.items()}
-    out = df.withColumns(cols)
-    if leftside:
-        out = out.select(*cols.keys(), *[c for c in out.columns if c not in cols])
-    return out

@@ -8,6 +8,7 @@ loss_item) map to the stored tables they describe.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,32 +60,29 @@ def check_primary_key(spark: SparkSession, data_dir: str,
     return key_violations(Inputs(spark, data_dir).stored_summary, key)
 
 
-# The shipped foreign key; it completes a specification row that names only
-# part of the reference.
+# The tables' own foreign keys, checked whatever the specification says. They also
+# complete a specification row that names only part of the reference.
 SHIPPED_FOREIGN_KEYS = {("loss_item", "proof_id"): ("proofs", "id")}
 
 
 def declared_foreign_keys(specs: DataFrame) -> list[tuple[str, str, str, str]]:
-    """(table, column, parent table, parent column) of every declared foreign key."""
+    """(table, column, parent table, parent column) of the tables' own foreign keys and every other declared one."""
     rows = (specs.where(F.col("references_table").isNotNull() | F.col("references_column").isNotNull())
             .select("table_name", "column_name", "references_table", "references_column").distinct()
             .collect())
-    keys = []
+    keys = {(*child, *parent) for child, parent in SHIPPED_FOREIGN_KEYS.items()}
     for r in rows:
         shipped = SHIPPED_FOREIGN_KEYS.get((r["table_name"], r["column_name"]), (None, None))
         parent = r["references_table"] or shipped[0]
         parent_col = r["references_column"] or shipped[1]
         if parent in STORED_TABLES and parent_col and r["table_name"] in STORED_TABLES:
-            keys.append((r["table_name"], r["column_name"], parent, parent_col))
-    return keys
+            keys.add((r["table_name"], r["column_name"], parent, parent_col))
+    return sorted(keys)
 
 
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rows whose declared foreign key has no parent row."""
     t = Inputs(spark, data_dir)
-    out = None
-    for table, column, parent, parent_col in declared_foreign_keys(t.table_specs):
-        child = getattr(t, STORED_TABLES[table])
-        v = foreign_key_violations(child, column, getattr(t, STORED_TABLES[parent]), parent_col)
-        out = v if out is None else out.unionByName(v)
-    return out if out is not None else t.stored_items.limit(0)
+    broken = [foreign_key_violations(getattr(t, STORED_TABLES[table]), column, getattr(t, STORED_TABLES[parent]), parent_col)
+              for table, column, parent, parent_col in declared_foreign_keys(t.table_specs)]
+    return reduce(DataFrame.unionByName, broken)

@@ -49,14 +49,6 @@ def loss_item_rows(rows: DataFrame, dictionary: DataFrame, literal_one: bool = F
     return attach_proof_ids(parsed_items(rows, literal_one=literal_one), dictionary)
 
 
-def loss_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per listed item id, with status text, tags and proof id."""
-    from lossledger.plans.proofs import dictionary_after_load
-    t = Inputs(spark, data_dir)
-    rows = accepted_rows(t.report_rows, accepted_landings(t.landed_files, t.name_rules))
-    return loss_item_rows(rows, dictionary_after_load(t.proof_registry, rows))
-
-
 def loss_items_legacy_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item rows parsed as the legacy loader did, ids defect included."""
     from lossledger.plans.proofs import dictionary_after_load

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lossledger.operators.joins import match
 from lossledger.plans.context import LoadInput
 from lossledger.schema import LOSS_ITEM_COLUMNS, TAG_COLUMNS
 from lossledger.session import fresh_work_dir
@@ -111,7 +112,7 @@ def load_everywhere(warehouse: Warehouse, load: LoadInput, folder: str) -> DataF
     filed = {"proofs": read_csv(warehouse.spark, f"{folder}/proofs", dictionary.schema)}
     tabled = {"proofs": dictionary}
     for table in FACT_TABLES:
-        tabled[table] = warehouse.read(table).join(load.snapshots, keys, "left_semi")
+        tabled[table] = match(warehouse.read(table), load.snapshots, keys, "left_semi")
         filed[table] = export_table(folder, table, tabled[table], load.snapshots).drop("folder")
     parts = []
     for table in tabled:

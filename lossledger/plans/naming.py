@@ -21,6 +21,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 from lossledger.functions.text import trim_blank
+from lossledger.operators.joins import match
 from lossledger.plans.context import LoadInput
 from lossledger.plans.history import snapshot_pairs
 
@@ -97,21 +98,21 @@ def category_rename_tracking(spark: SparkSession, data_dir: str, min_overlap: fl
                               trim_blank("type_name").alias("type_name"))
              .where(F.col("category_name").isNotNull() & F.col("type_name").isNotNull()).distinct())
     cats = types.select("as_of", *PARTY, "category_name").distinct()
-    cur = cats.join(pairs, [*PARTY, "as_of"])
-    prev = cats.withColumnRenamed("as_of", "prev_as_of").join(pairs, [*PARTY, "prev_as_of"])
+    cur = match(cats, pairs, ["as_of", *PARTY])
+    prev = match(cats.withColumnRenamed("as_of", "prev_as_of"), pairs, ["prev_as_of", *PARTY])
     key = ["as_of", "prev_as_of", *PARTY, "category_name"]
-    appeared = cur.join(prev, key, "left_anti").withColumnRenamed("category_name", "new_name")
-    vanished = prev.join(cur, key, "left_anti").withColumnRenamed("category_name", "old_name")
-    new_types = appeared.join(types.withColumnRenamed("category_name", "new_name"), ["as_of", *PARTY, "new_name"])
-    old_types = vanished.join(types.withColumnRenamed("category_name", "old_name")
-                              .withColumnRenamed("as_of", "prev_as_of"), ["prev_as_of", *PARTY, "old_name"])
-    shared = (old_types.join(new_types, ["as_of", "prev_as_of", *PARTY, "type_name"])
+    appeared = match(cur, prev, key, "left_anti").withColumnRenamed("category_name", "new_name")
+    vanished = match(prev, cur, key, "left_anti").withColumnRenamed("category_name", "old_name")
+    new_types = match(appeared, types.withColumnRenamed("category_name", "new_name"), ["as_of", *PARTY, "new_name"])
+    old_types = match(vanished, types.withColumnsRenamed({"category_name": "old_name", "as_of": "prev_as_of"}),
+                      ["prev_as_of", *PARTY, "old_name"])
+    shared = (match(old_types, new_types, ["as_of", "prev_as_of", *PARTY, "type_name"])
               .groupBy("as_of", "prev_as_of", *PARTY, "old_name", "new_name")
               .agg(F.count(F.lit(1)).alias("shared_types")))
     old_n = old_types.groupBy("as_of", "prev_as_of", *PARTY, "old_name").agg(F.count(F.lit(1)).alias("_old_n"))
     new_n = new_types.groupBy("as_of", "prev_as_of", *PARTY, "new_name").agg(F.count(F.lit(1)).alias("_new_n"))
-    scored = (shared.join(old_n, ["as_of", "prev_as_of", *PARTY, "old_name"])
-              .join(new_n, ["as_of", "prev_as_of", *PARTY, "new_name"])
+    scored = (match(match(shared, old_n, ["as_of", "prev_as_of", *PARTY, "old_name"]),
+                    new_n, ["as_of", "prev_as_of", *PARTY, "new_name"])
               .withColumn("overlap", F.col("shared_types") / (F.col("_old_n") + F.col("_new_n")
                                                               - F.col("shared_types"))))
     best = Window.partitionBy("as_of", "prev_as_of", *PARTY, "old_name").orderBy(

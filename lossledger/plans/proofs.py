@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossledger.functions.text import trim_blank
+from lossledger.operators.joins import match
 from lossledger.operators.keys import extend_dictionary
 from lossledger.plans.scan import accepted_landings, accepted_rows
+from lossledger.schema import TAG_COLUMNS
 from lossledger.session import checkpoint_dir
 from lossledger.sources.tables import Inputs
 
@@ -28,13 +30,6 @@ def dictionary_after_load(registry: DataFrame, rows: DataFrame) -> DataFrame:
     return extend_dictionary(registry.select("id", "proof"), offered_proofs(rows))
 
 
-def proof_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole proof dictionary after adding the accepted input's new proofs."""
-    t = Inputs(spark, data_dir)
-    rows = accepted_rows(t.report_rows, accepted_landings(t.landed_files, t.name_rules))
-    return dictionary_after_load(t.proof_registry, rows)
-
-
 def proof_usage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How widely each proof is used: item rows, distinct items, snapshots, parties.
 
@@ -88,7 +83,7 @@ def dictionary_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from lossledger.plans.context import LoadInput
     load = LoadInput(spark, data_dir)
-    kept = load.tables.stored_items.join(load.snapshots, ["as_of", "conflict", "party"], "left_anti")
+    kept = match(load.tables.stored_items, load.snapshots, TAG_COLUMNS, "left_anti")
     by_id = kept.select(F.col("proof_id").alias("id")).distinct()
     by_text = load.parsed().select("proof").distinct()
     entries = load.tables.proof_registry.where(F.col("proof").isNotNull()).select("id", "proof")

@@ -7,8 +7,7 @@ correction that supersedes the earlier delivery.
 
 All checks run on ``landed_files`` (one row per landing) before any report row
 is touched, so a load can reject files before its first write. The report rows
-of accepted landings are then selected with a join on ``landing_id``; the
-accepted-landing table is broadcast when its size is checked to be small.
+of accepted landings are then selected with a join on ``landing_id``.
 """
 
 from __future__ import annotations
@@ -124,12 +123,6 @@ def trimmed(rows: DataFrame, columns=REPORT_COLUMNS) -> DataFrame:
     return rows.withColumns({c: trim_blank(c) for c in columns})
 
 
-def snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report rows of valid, current landings with file name and tags."""
-    t = Inputs(spark, data_dir)
-    return accepted_rows(t.report_rows, accepted_landings(t.landed_files, t.name_rules))
-
-
 def loaded_snapshots(landings: DataFrame) -> DataFrame:
     """Distinct (as_of, conflict, party) of accepted landings, empty files included."""
     return landings.select(*TAG_COLUMNS).distinct()

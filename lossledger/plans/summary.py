@@ -8,13 +8,12 @@ and only the distinct texts are parsed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossledger.functions.text import SUMMARY_LABELS, labelled_count, leading_total
-from lossledger.plans.scan import accepted_landings, accepted_rows, trimmed
+from lossledger.plans.scan import trimmed
 from lossledger.schema import COUNT_COLUMNS, TAG_COLUMNS
-from lossledger.sources.tables import Inputs
 
 SUMMARY_INPUT = ("category_counter", "category_name", "category_summary")
 
@@ -35,12 +34,6 @@ def summary_rows(rows: DataFrame) -> DataFrame:
                        leading_total(text).alias("total"))
 
 
-def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per snapshot and category, the five counts parsed from its summary text."""
-    t = Inputs(spark, data_dir)
-    return summary_rows(accepted_rows(t.report_rows, accepted_landings(t.landed_files, t.name_rules)))
-
-
 def category_counts(summary: DataFrame) -> DataFrame:
     """Per snapshot and category, the largest value of each count column.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lossledger.operators.joins import match
 from lossledger.plans.context import LoadInput
 from lossledger.plans.load import seeded_warehouse
 from lossledger.schema import LOSS_ITEM_COLUMNS, TAG_COLUMNS
@@ -21,7 +22,7 @@ def validity_runs(items: DataFrame, snapshots: DataFrame) -> DataFrame:
     """
     dates = items.select(*TAG_COLUMNS).unionByName(snapshots.select(*TAG_COLUMNS)).distinct()
     placed = dates.withColumn("_place", F.row_number().over(Window.partitionBy(*PARTY).orderBy("as_of")))
-    entries = items.groupBy(*LOSS_ITEM_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).join(placed, list(TAG_COLUMNS))
+    entries = match(items.groupBy(*LOSS_ITEM_COLUMNS).agg(F.count(F.lit(1)).alias("copies")), placed, TAG_COLUMNS)
     number = F.row_number().over(Window.partitionBy(*ENTRY, "copies").orderBy("_place"))
     return (entries.withColumn("_run", F.col("_place") - number).groupBy(*ENTRY, "copies", "_run")
             .agg(F.min("as_of").alias("valid_from"), F.max("as_of").alias("valid_to"), F.count(F.lit(1)).alias("snapshots"))

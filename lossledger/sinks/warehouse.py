@@ -12,7 +12,9 @@ Layout under a warehouse root (a shared folder every executor can reach):
   empty but for its tags and ``_loaded``. With it a snapshot loaded without rows has a
   partition too, which replaces the old one. Readers leave these rows out.
 * ``proofs`` is unpartitioned and append-only: new ids are appended, stored
-  ids never change.
+  ids never change. A rewritten dictionary is a new version in a folder of its
+  own. One empty file, ``_versions/<number>-<folder>``, puts it in force: the highest
+  number counts. So a stop at any point leaves the old version or the new one.
 * ``_tables/<name>.json`` records the table's declared schema, partitioning,
   clustering, index columns and constraints.
 
@@ -35,6 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from lossledger.operators.constraints import insert_or_ignore
+from lossledger.operators.joins import match
 from lossledger.operators.keys import new_entries
 from lossledger.schema import (LOSS_ITEM_INDEX_COLUMNS, LOSS_ITEM_SCHEMA, PROOFS_SCHEMA, SUMMARY_SCHEMA,
                                TAG_COLUMNS)
@@ -82,14 +85,27 @@ class Warehouse:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
+    def location(self, table: str) -> str:
+        """The folder that holds the table's rows now."""
+        version = self._version() if table == "proofs" else None
+        return self.path(version[1] if version else table)
+
+    def _version(self) -> tuple[int, str] | None:
+        """Number and folder of the dictionary version in force; None while it is the first one."""
+        place, fs = self._fs(self.path("_versions"))
+        if not fs.exists(place):
+            return None
+        number, folder = max((f.getPath().getName().split("-", 1) for f in fs.listStatus(place)), key=lambda v: int(v[0]))
+        return int(number), folder
+
     def exists(self, table: str) -> bool:
-        p, fs = self._fs(self.path(table))
+        p, fs = self._fs(self.location(table))
         return fs.exists(p)
 
     def read(self, table: str) -> DataFrame:
         """A table read with its declared schema and column order (works when empty)."""
         schema = SCHEMAS[table]
-        stored = self.spark.read.schema(StructType([*schema.fields, LOADED])).parquet(self.path(table))
+        stored = self.spark.read.schema(StructType([*schema.fields, LOADED])).parquet(self.location(table))
         return stored.where(F.col(LOADED.name).isNull()).select(*schema.fieldNames())
 
     def dictionary(self) -> DataFrame:
@@ -133,11 +149,18 @@ class Warehouse:
 
     def create_missing(self, schemas: dict[str, StructType] | None = None,
                        declarations: dict[str, list[dict]] | None = None) -> list[str]:
-        """Create each missing table empty; existing tables and rows are kept."""
+        """Create each missing table empty; existing tables and rows are kept.
+
+        A table that was created before and has lost its rows is an error: an empty
+        dictionary, for one, would give ids in use to other proofs.
+        """
         created = []
         for table, schema in (schemas or SCHEMAS).items():
             if self.exists(table):
                 continue
+            path, fs = self._fs(f"{self.root}/_tables/{table}.json")
+            if fs.exists(path):
+                raise FileNotFoundError(f"table {table} was created before, but {self.location(table)} is gone")
             empty = self.spark.createDataFrame([], schema)
             writer = empty.write.mode("errorifexists")
             parts = PARTITION_COLUMNS.get(table, ())
@@ -157,7 +180,7 @@ class Warehouse:
             if table in FACT_TABLES:
                 self._write_fact(table, self._cast(table, df))
             else:
-                self._cast(table, df).write.mode("overwrite").parquet(self.path(table))
+                self._cast(table, df).write.mode("overwrite").parquet(self.location(table))
             self._write_metadata(table, SCHEMAS[table])
 
     # -- writes ----------------------------------------------------------
@@ -192,7 +215,7 @@ class Warehouse:
 
     def append_proofs(self, entries: DataFrame) -> None:
         """Append dictionary entries."""
-        entries.write.mode("append").parquet(self.path("proofs"))
+        entries.write.mode("append").parquet(self.location("proofs"))
 
     def add_proofs(self, offered: DataFrame) -> tuple[int, int]:
         """Give every offered ``proof`` that is not stored yet an id; returns how many were offered and added."""
@@ -211,15 +234,28 @@ class Warehouse:
         return added, offered.count(), added.count()
 
     def replace_dictionary(self, entries: DataFrame) -> None:
-        """Put a new dictionary in the place of the old one, which is kept beside it under another name."""
-        written = f"_proofs_{uuid.uuid4().hex[:12]}"
-        self._cast("proofs", entries).write.parquet(self.path(written))
-        place, fs = self._fs(self.path("proofs"))
-        for old, new in ((place, self._fs(self.path(f"{written}_replaced"))[0]), (self._fs(self.path(written))[0], place)):
-            if not fs.rename(old, new):
-                raise OSError(f"could not rename {old} to {new}")
+        """Write a new dictionary and put it in force in one step; the old one is kept."""
+        number = (self._version() or (0,))[0] + 1
+        folder = f"proofs_{uuid.uuid4().hex[:12]}"
+        self._cast("proofs", entries).write.parquet(self.path(folder))
+        marker, fs = self._fs(self.path(f"_versions/{number}-{folder}"))
+        fs.create(marker, False).close()
 
     # -- the load --------------------------------------------------------
+    def load_proofs(self, load_input) -> tuple[int, int]:
+        """Add the proofs of the input to the dictionary; returns how many were offered and added."""
+        from lossledger.plans.proofs import offered_proofs
+        return self.add_proofs(offered_proofs(load_input.rows))
+
+    def load_summary(self, load_input) -> None:
+        """Replace the summary rows of every snapshot of the input."""
+        self.replace_snapshots("summary", load_input.summary, load_input.snapshots)
+
+    def load_items(self, load_input) -> None:
+        """Replace the loss_item rows of every snapshot of the input; its proofs must be in the dictionary."""
+        from lossledger.plans.items import loss_item_rows
+        self.replace_snapshots("loss_item", loss_item_rows(load_input.rows, self.dictionary()), load_input.snapshots)
+
     def load(self, load_input, stop_after: str | None = None) -> LoadReport:
         """Load all accepted snapshots of ``load_input`` (a ``LoadInput``).
 
@@ -228,9 +264,6 @@ class Warehouse:
         append new proofs; replace the summary and loss_item rows of every
         loaded snapshot.
         """
-        from lossledger.plans.items import loss_item_rows
-        from lossledger.plans.proofs import offered_proofs
-
         report = LoadReport()
         load_input.stage()
         self.create_missing()
@@ -241,17 +274,17 @@ class Warehouse:
         report.offered = {"summary": load_input.summary, "loss_item": load_input.parsed()}
         report.steps.append("validated")
 
-        report.proofs_offered, report.proofs_written = self.add_proofs(offered_proofs(load_input.rows))
+        report.proofs_offered, report.proofs_written = self.load_proofs(load_input)
         report.steps.append("proofs")
         if stop_after == "proofs":
             raise LoadInterrupted("stopped after the proofs step")
 
-        self.replace_snapshots("summary", load_input.summary, load_input.snapshots)
+        self.load_summary(load_input)
         report.steps.append("summary")
         if stop_after == "summary":
             raise LoadInterrupted("stopped after the summary step")
 
-        self.replace_snapshots("loss_item", loss_item_rows(load_input.rows, self.dictionary()), load_input.snapshots)
+        self.load_items(load_input)
         report.steps.append("loss_item")
         return report
 
@@ -265,7 +298,7 @@ class Warehouse:
             # A loaded snapshot counts with 0 rows when it has none.
             counted = [report.loaded_snapshots.select(*keys, F.lit(0).alias("o"), F.lit(0).alias("w")),
                        report.offered[table].select(*keys, F.lit(1).alias("o"), F.lit(0).alias("w")),
-                       self.read(table).join(report.loaded_snapshots, keys, "left_semi")
+                       match(self.read(table), report.loaded_snapshots, keys, "left_semi")
                        .select(*keys, F.lit(0).alias("o"), F.lit(1).alias("w"))]
             out = out.unionByName(reduce(DataFrame.unionByName, counted).groupBy(*keys).agg(
                 F.sum("o").alias("offered"), F.sum("w").alias("written")).withColumn("table_name", F.lit(table)))
@@ -282,7 +315,7 @@ class Warehouse:
         cols = list(SCHEMAS["loss_item"].fieldNames())
         counted = self.read("loss_item").groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).checkpoint()
         changed = counted.where(F.col("copies") > 1).select(*TAG_COLUMNS).distinct()
-        self.replace_snapshots("loss_item", counted.join(changed, list(TAG_COLUMNS), "left_semi").select(*cols), changed)
+        self.replace_snapshots("loss_item", match(counted, changed, TAG_COLUMNS, "left_semi").select(*cols), changed)
         return counted
 
     def merge_proofs(self, normal: Column) -> DataFrame:
@@ -293,14 +326,13 @@ class Warehouse:
         without its entry. Returns ``id, proof, merged`` of the new dictionary.
         """
         checkpoint_dir(self.spark)
-        keys = list(TAG_COLUMNS)
         entries = self.dictionary().select("id", normal.alias("proof")).checkpoint()
         merged = entries.groupBy("proof").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("merged")).checkpoint()
         moved = (entries.join(merged.withColumnRenamed("id", "_kept"), "proof").where("id <> _kept")
                  .select(F.col("id").alias("proof_id"), "_kept"))
         items = self.read("loss_item")
-        changed = items.join(moved, "proof_id", "left_semi").select(*keys).distinct().checkpoint()
-        pointed = (items.join(changed, keys, "left_semi").join(moved, "proof_id", "left")
+        changed = items.join(moved, "proof_id", "left_semi").select(*TAG_COLUMNS).distinct().checkpoint()
+        pointed = (match(items, changed, TAG_COLUMNS, "left_semi").join(moved, "proof_id", "left")
                    .withColumn("proof_id", F.coalesce("_kept", "proof_id")).drop("_kept").checkpoint())
         self.replace_snapshots("loss_item", pointed, changed)
         self.replace_dictionary(merged.select("id", "proof"))

@@ -50,7 +50,7 @@ def test_groups_are_numbered_in_order(spark):
 
 
 def test_no_python_udf_in_item_plan(spark, small_dir):
-    from lossledger.plans.items import loss_items
-    plan = loss_items(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    from lossledger.plans.context import LoadInput
+    plan = LoadInput(spark, small_dir).items._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert F is not None

@@ -6,13 +6,15 @@ import re
 
 import pytest
 
-from lossledger.plans import (checks, graph, history, items, naming, proofs, quality, replay, reports, scan, sketches,
-                              summary)
+from lossledger.plans import checks, graph, history, items, naming, proofs, quality, replay, reports, scan, sketches
+from lossledger.plans.context import LoadInput
 
 QUERIES = {
-    "snapshot_scan": scan.snapshot_scan, "file_name_validation": scan.file_name_validation,
-    "category_summary": summary.category_summary, "proof_dictionary": proofs.proof_dictionary,
-    "loss_items": items.loss_items, "status_counts_by_snapshot": reports.status_counts_by_snapshot,
+    "snapshot_scan": lambda spark, data_dir: LoadInput(spark, data_dir).rows, "file_name_validation": scan.file_name_validation,
+    "category_summary": lambda spark, data_dir: LoadInput(spark, data_dir).summary,
+    "proof_dictionary": lambda spark, data_dir: LoadInput(spark, data_dir).dictionary,
+    "loss_items": lambda spark, data_dir: LoadInput(spark, data_dir).items,
+    "status_counts_by_snapshot": reports.status_counts_by_snapshot,
     "top_types_by_losses": reports.top_types_by_losses, "proof_usage_counts": proofs.proof_usage_counts,
     "proof_near_duplicates": proofs.proof_near_duplicates, "check_foreign_key": checks.check_foreign_key,
     "snapshot_deltas": history.snapshot_deltas, "new_losses_per_snapshot": history.new_losses_per_snapshot,
@@ -58,9 +60,8 @@ def test_components_plan_has_no_pairs(spark, small_dir):
 
 
 def test_summary_reads_only_its_columns(spark, small_dir):
-    plan = _plan(summary.category_summary(spark, small_dir))
-    schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", summary.category_summary(spark, small_dir)
-                         ._jdf.queryExecution().executedPlan().toString()) or re.findall(r"struct<[^>]*>", plan)
+    plan = _plan(LoadInput(spark, small_dir).summary)
+    schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", plan)
     report_scans = [s for s in schemas if "category_summary" in s]
     assert report_scans
     for s in report_scans:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from lossledger.operators.constraints import insert_or_ignore
-from lossledger.plans import naming, proofs, scan, sketches
+from lossledger.plans import jobs, naming, proofs, scan, sketches
 from lossledger.sinks.export import read_csv, write_csv
 from lossledger.sources.tables import Inputs
 from pyspark.sql import functions as F
@@ -45,11 +45,11 @@ def test_names_keep_every_row_and_their_digits_apart(spark, odd_dir):
 
 def test_rejected_and_scanned_rows_are_all_rows(spark, small_dir):
     rejected = scan.rejected_rows(spark, small_dir)
-    assert rejected.count() + scan.snapshot_scan(spark, small_dir).count() == Inputs(spark, small_dir).report_rows.count()
+    assert rejected.count() + jobs.snapshot_scan(spark, small_dir).count() == Inputs(spark, small_dir).report_rows.count()
     assert rejected.where("name_error is null and size(missing) = 0 and not superseded").isEmpty()
 
 
 def test_orphans_are_cited_by_no_loaded_item(spark, small_dir):
     orphans = {r.proof for r in proofs.dictionary_orphans(spark, small_dir).collect()}
-    cited = {r[0] for r in scan.snapshot_scan(spark, small_dir).where(r"loss_item rlike '^[(][0-9]+, '").select("loss_proof").collect()}
+    cited = {r[0] for r in jobs.snapshot_scan(spark, small_dir).where(r"loss_item rlike '^[(][0-9]+, '").select("loss_proof").collect()}
     assert not orphans & {re.sub("^ +| +$", "", c) for c in cited if c}
