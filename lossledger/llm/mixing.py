@@ -30,6 +30,17 @@ def word_count(text_col: str) -> Column:
     return F.coalesce(F.regexp_count(F.col(text_col), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def _places(sources: DataFrame) -> DataFrame:
+    """Add ``_place``, each source's place from 0 in code-point order, NULL last. No task holds all sources."""
+    order = F.col("_source").asc_nulls_last()
+    dealt = sources.repartitionByRange(order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = dealt.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    within = F.row_number().over(Window.partitionBy("_part").orderBy(order)) - 1
+    return dealt.withColumn("_within", within).join(starts, "_part").withColumn("_place", F.col("_start") + F.col("_within"))
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max_rate: float = MAX_RATE) -> DataFrame:
     """Add ``_target`` to one row per source with ``_source`` and ``_source_size``.
 
@@ -38,9 +49,8 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max
     source's size, and the excess goes to the others by weight.
     """
     checkpoint_dir(sizes.sparkSession)
-    turn = (F.row_number().over(Window.orderBy(F.col("_source").asc_nulls_last())) - 1) % len(weights)
-    weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (turn + 1).cast("int"))
-    sources = (sizes.withColumn("_weight", weight)
+    weight = F.get(F.array(*[F.lit(float(w)) for w in weights]), (F.col("_place") % len(weights)).cast("int"))
+    sources = (_places(sizes).withColumn("_weight", weight).drop("_part", "_start", "_within", "_place")
                .withColumn("_most", F.col("_source_size") * F.lit(float(max_rate))).checkpoint())
     # Words per unit of weight. It only rises, and with it the sources at their limit, until none is above.
     level = -1.0
@@ -56,13 +66,11 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max
     return sources.withColumn("_target", F.least("_most", F.col("_weight") * F.lit(max(level, 0.0))))
 
 
-def _with_copies(documents: DataFrame, id_col: str, text_col: str, source_col: str, weights: Sequence[float],
-                 share: float, seed: int) -> DataFrame:
-    """``documents`` with a struct ``_mix`` of size, source_size, target and copies."""
-    sized = documents.withColumn("_size", word_count(text_col)).withColumn("_source", F.col(source_col))
+def _with_copies(sized: DataFrame, weights: Sequence[float], share: float, seed: int) -> DataFrame:
+    """Rows with ``_id``, ``_size`` and ``_source``, and a struct ``_mix`` of size, source_size, target and copies."""
     totals = sized.groupBy("_source").agg(F.sum("_size").alias("_source_size"), F.count(F.lit(1)).alias("_rows"))
     targets = source_targets(totals, weights, share)
-    draw = F.xxhash64(F.lit(seed), F.col(id_col))
+    draw = F.xxhash64(F.lit(seed), "_id")
     joined = sized.join(targets.withColumnRenamed("_source", "_of"), F.col("_source").eqNullSafe(F.col("_of")))
     groups = F.ceil(F.col("_rows") / GROUP_ROWS)
     spread = (joined.withColumn("_rate", F.when(F.col("_source_size") > 0, F.col("_target") / F.col("_source_size"))
@@ -86,15 +94,17 @@ def mixing_plan(documents: DataFrame, weights: Sequence[float], share: float, se
     any other. Repeated rows and ids are documents of their own. Text itself is
     not moved, and other columns are not read.
     """
-    chosen = documents.select(F.col(id_col), F.col(text_col), F.col(source_col))
-    mixed = _with_copies(chosen, id_col, text_col, source_col, weights, share, seed)
-    return mixed.select(id_col, "_mix.size", "_mix.source_size", "_mix.target", "_mix.copies")
+    checkpoint_dir(documents.sparkSession)
+    sized = documents.select(F.col(id_col).alias("_id"), word_count(text_col).alias("_size"), F.col(source_col).alias("_source"))
+    mixed = _with_copies(sized.checkpoint(), weights, share, seed)  # words are counted once
+    return mixed.select(F.col("_id").alias(id_col), "_mix.size", "_mix.source_size", "_mix.target", "_mix.copies")
 
 
 def mix_documents(documents: DataFrame, weights: Sequence[float], share: float, seed: int = 17,
                   id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The mixed corpus: every row of ``documents`` as often as :func:`mixing_plan` says, with all its columns."""
-    mixed = _with_copies(documents, id_col, text_col, source_col, weights, share, seed)
+    sized = documents.select(F.struct("*").alias("_row"), F.col(id_col).alias("_id"), word_count(text_col).alias("_size"),
+                             F.col(source_col).alias("_source"))
+    mixed = _with_copies(sized, weights, share, seed)
     return (mixed.where("_mix.copies > 0")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_mix.copies").cast("int"))))
-            .select(*documents.columns))
+            .select("_row", F.explode(F.sequence(F.lit(1), F.col("_mix.copies").cast("int"))).alias("_copy")).select("_row.*"))

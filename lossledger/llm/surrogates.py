@@ -11,15 +11,17 @@ has to be kept or compared. Each result is checked: where it breaks a rule of it
 kind, or is the entity itself, the permutation is applied again, which keeps
 distinct entities distinct.
 
-People are found by a title before the name, or by a given name of the lists below
-before a capitalised surname, and then wherever parts of that name stand alone. Other
-names without a title stay, as do those with a title behind them or in another script.
+People are found by a title before the name, by words that introduce a name, or by a
+given name of the lists below before a capitalised surname, and then wherever parts of
+that name stand alone. Other names stay, as do those with a title behind them or in
+another script.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from math import isqrt
 
@@ -33,6 +35,12 @@ FEMALE_NAMES = ("Alice", "Anna", "Camille", "Carmen", "Charlotte", "Clara", "Ele
 MALE_NAMES = ("Andreas", "Antoine", "Carlos", "Daniel", "David", "Diego", "Felix", "George", "Hans", "Jack", "James",
               "Javier", "John", "Julien", "Karl", "Louis", "Michael", "Pablo", "Pierre", "Thomas")
 TITLES = ("Mr", "Mrs", "Ms", "Dr", "Herr", "Frau", "Monsieur", "Madame", "Mme", "Señor", "Señora", "Sr", "Sra")
+#: What stands before a given name and a surname in letters and introductions.
+INTRODUCTIONS = ("my name is", "ich heiße", "mein Name ist", "je m'appelle", "me llamo", "mi nombre es", "Dear", "Liebe", "Lieber",
+                 "Cher", "Chère", "Querido", "Querida", "Signed by", "Regards,", "Grüßen,", "Cordialement,", "Saludos,")
+#: Words that may follow there and begin no name.
+NO_NAMES = ("The", "A", "An", "All", "Sir", "Madam", "Der", "Die", "Das", "Ein", "Eine", "Le", "La", "Les", "Un", "Une", "El", "Los",
+            "Las", "Una", "Our", "My", "Unser", "Mein", "Notre", "Mon", "Nuestro", "Mi")
 
 #: Letters are replaced within their group, so that words stay pronounceable and keep their script.
 ALPHABETS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "àâäáèéêëíîïóôöúùûü", "çñß", "0123456789",
@@ -43,19 +51,24 @@ ALPHABETS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "àâäáèéêëíîïóôöúù
 _GROUP = {c: a for a in ALPHABETS for c in a}
 _HEX = "0123456789abcdef"
 
-_TITLED = rf"\b(?:{'|'.join(TITLES)})\b\.? (?P<name>[^\W\d_]+(?:[ -][^\W\d_]+)?)"
+_WORD = r"[^\W\d_]+(?:['’][^\W\d_]+)*"
+_TITLED = rf"\b(?:{'|'.join(TITLES)})\b\.? (?P<name>{_WORD}(?:[ -]{_WORD})?)"
 _GIVEN = rf"(?:{'|'.join((*FEMALE_NAMES, *MALE_NAMES))})"
 _CAPITAL = r"(?![a-zß-öø-ÿ])[^\W\d_]"
+_SURNAME = rf"{_CAPITAL}(?:['’]{_CAPITAL})?[^\W\d_]+"
 _PERSON = (rf"(?=[A-Z])\b(?P<person>{_GIVEN}(?:-{_CAPITAL}[^\W\d_]+)?(?: {_CAPITAL}\.)?(?: (?:von|van|der|den|de|del|la|le|du))*"
-           rf" {_CAPITAL}[^\W\d_]+(?:-{_CAPITAL}[^\W\d_]+)?)")
+           rf" {_SURNAME}(?:-{_SURNAME})?)")
+_INTRODUCED = (rf"(?i:\b(?:{'|'.join(INTRODUCTIONS)}))\s{{1,3}}"
+               rf"(?!(?:{'|'.join(NO_NAMES)})\b)(?P<introduced>{_CAPITAL}[^\W\d_]+(?: {_CAPITAL}\.)?(?: {_SURNAME}(?:-{_SURNAME})?){{1,2}})")
 #: Scripts written without blanks between words.
 _UNSPACED = re.compile("[\u0e01-\u0e2e\u3041-\u30fa\u4e00-\u9fff]")
 _IP = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)"
 _SSN = r"\d{3}-\d{2}-\d{4}(?![\w-])"
 ENTITIES = re.compile("|".join((
-    r"(?P<email>[\w.+%-]+@[\w-]+(?:\.[\w-]+)+)",
+    r"(?P<email>(?<![\w.+%-])[\w.+%-]+@[\w-]+(?:\.[\w-]+)+)",
     r"""(?i:\b(?:password|passwd|pwd|secret|token|api[_-]?key)\b["']?\s*[=:]\s*["']?)(?P<secret>[^\s"',;]{6,})""",
-    r"(?P<key>\bAKIA[0-9A-Z]{16}\b)",
+    r"(?P<key>\b(?:AKIA[0-9A-Z]{16}|gh[opsu]_[0-9A-Za-z]{36})\b)",
+    r"(?<![\w:])(?P<ipv6>(?i:(?:[0-9a-f]{1,4}:){7}[0-9a-f]{1,4}|(?:[0-9a-f]{1,4}:){2,6}(?::[0-9a-f]{1,4}){1,5}))(?![\w:])",
     r"(?P<hex>\b(?=[0-9]*[a-f])(?=[a-f]*[0-9])[0-9a-f]{32,}\b)",
     r"(?P<iban>\b[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?\b)",
     rf"(?<![\w.])(?P<ip>{_IP})",
@@ -64,9 +77,13 @@ ENTITIES = re.compile("|".join((
     rf"(?<!\w)(?<!\d\.)(?P<numbers>[+(]*\d+(?!\w)(?:[ .()/+-]{{1,4}}(?!{_IP}|{_SSN}|[\w.+%-]{{1,64}}@)\d+(?!\w))*)",
     _PERSON,
     _TITLED,
+    _INTRODUCED,
 )))
+#: Country codes have one, two or three digits.
+_COUNTRY = re.compile(r"\+([17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
 #: A text without any of these holds no entity.
-_HINT = re.compile(rf"[\d@]|(?i:password|passwd|pwd|secret|token|api[_-]?key)|AKIA|(?=[A-Z])\b(?:{'|'.join(TITLES)}|{_GIVEN})\b")
+_HINT = re.compile(rf"[\d@]|(?i:password|passwd|pwd|secret|token|api[_-]?key)|AKIA|(?=[A-Z])\b(?:{'|'.join(TITLES)}|{_GIVEN})\b"
+                   rf"|(?i:\b(?:{'|'.join(INTRODUCTIONS)}))\s")
 
 _GAP = r"[ .()/-]{0,3}"
 #: Phone numbers from the first digit, "+" or "(" on; the first form that fits counts. The lengths
@@ -139,7 +156,7 @@ def card_and_phone_numbers(row: str) -> list[tuple[int, int, str]]:
     for number in re.finditer(r"[+(]*(\d+)", row):
         if number.start(1) < end:
             continue
-        if card := _card_end(row, number.start(1)):
+        if "+" not in number[0] and (card := _card_end(row, number.start(1))):
             end = card
             found.append((number.start(1), end, "card"))
             continue
@@ -262,11 +279,14 @@ class Surrogates:
                 value = self._next(value, 1 << 32, "ip")
                 if 1 <= value >> 24 <= 223 and value >> 24 not in (10, 127):
                     return ".".join(map(str, value.to_bytes(4)))
+        if kind == "ipv6":
+            network, _, rest = text.partition(":")
+            return f"{network}:{self.same_form(rest, f'ipv6{network.lower()}', hexadecimal=True)}"
         if kind == "card":
             checked = luhn_valid(re.sub(r"\D", "", text))
             return self._digits(text, "card", 1, lambda d: luhn_valid(d) == checked)
         if kind == "phone":
-            country = re.match(r"\+(\d{1,3})\b", text)
+            country = _COUNTRY.match(text)
             return self._digits(text, "phone", len(country[1]) if country else 0)
         if kind == "ssn":
             return self._digits(text, "ssn")
@@ -301,15 +321,18 @@ class Surrogates:
                 at = match.start() + 1  # another entity may start within
                 continue
             at = start + len(value)
-            found.append((start, at, "name" if kind == "person" else kind))
+            found.append((start, at, "name" if kind in ("person", "introduced") else kind))
         # A person named once in full or with a title is also meant where the name stands alone.
         names = {w for a, b, kind in found if kind == "name" for w in re.findall(r"[^\W\d_]+", text[a:b])
                  if not w[0].islower() and len(w) > (1 if _UNSPACED.match(w) else 2)}
         if names:
-            taken = [(a, b) for a, b, _ in found]
-            for match in re.finditer("|".join(w if _UNSPACED.match(w) else rf"\b{w}\b" for w in sorted(names)), text):
-                if not any(a < match.end() and match.start() < b for a, b in taken):
-                    found.append((match.start(), match.end(), "name"))
+            taken = list(found)  # in order, and apart from each other
+            unspaced = "".join(f"{w}|" for w in sorted(names) if _UNSPACED.match(w))
+            for match in re.finditer(rf"{unspaced}\w+", text):
+                if match[0] in names:
+                    before = bisect_left(taken, match.end(), key=lambda x: x[0])
+                    if not before or taken[before - 1][1] <= match.start():
+                        found.append((match.start(), match.end(), "name"))
             found.sort()
         parts, spans, at, length = [], [], 0, 0
         for start, end, kind in found:
