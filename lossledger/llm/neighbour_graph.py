@@ -34,9 +34,12 @@ class NeighbourGraph:
     """A graph over the rows of a matrix of distinct vectors."""
 
     def __init__(self, vectors: np.ndarray, degree: int = DEGREE, relaxation: float = RELAXATION, beam: int = BUILD_BEAM):
-        self.vectors = vectors.astype(np.float32)
+        # Squares of very large and very small lengths need double precision.
+        longest = np.abs(vectors).max(axis=1, initial=0)
+        self.kind = np.float32 if longest.max(initial=1) < 1e15 and longest.min(initial=1) > 1e-15 else np.float64
+        self.vectors = vectors.astype(self.kind)
         self.edges = np.full((len(vectors), degree), -1, np.int32)
-        self.relaxation = np.float32(relaxation ** 2)
+        self.relaxation = self.kind(relaxation ** 2)
         # Vectors enter in a fixed random order. Searches start from the first of them, so that a crowd of near
         # copies, which has few edges to the rest, is left or entered all the same.
         order = np.random.default_rng(len(vectors)).permutation(len(vectors)).astype(np.int32)
@@ -65,7 +68,7 @@ class NeighbourGraph:
         candidates = np.sort(candidates, axis=1)
         odd = (candidates < 0) | (candidates == of[:, None])
         odd[:, 1:] |= candidates[:, 1:] == candidates[:, :-1]
-        far = np.full(candidates.shape, np.inf, np.float32)
+        far = np.full(candidates.shape, np.inf, self.kind)
         for at in range(0, len(of), 64):
             rows = slice(at, at + 64)
             far[rows] = self._distances(candidates[rows], self.vectors[of[rows], None])
@@ -105,7 +108,7 @@ class NeighbourGraph:
         """The nearest vectors that a beam search finds for each point, and all it followed."""
         n = len(points)
         ids = np.full((n, beam), -1, np.int32)
-        far = np.full((n, beam), np.inf, np.float32)
+        far = np.full((n, beam), np.inf, self.kind)
         followed = np.ones((n, beam), bool)
         seen = np.zeros((n, len(self.vectors)), bool)
         seen[:, self.starts] = True
@@ -130,7 +133,7 @@ class NeighbourGraph:
             new[:, 1:] &= near[:, 1:] != near[:, :-1]
             at, place = np.nonzero(new)
             seen[active[at], near[at, place]] = True
-            distance = np.full(near.shape, np.inf, np.float32)
+            distance = np.full(near.shape, np.inf, self.kind)
             found = near[at, place]
             distance[at, place] = self._distances(found, points[active[at]])
             all_far = np.concatenate([far[active], distance], axis=1)
@@ -161,7 +164,7 @@ class ShardIndex:
 
     def nearest(self, ids: np.ndarray, points: np.ndarray, beam: int) -> Iterator[tuple]:
         """(query, vector, distance) of the ``k`` nearest found for each query, exact distances, ties to smaller ids."""
-        found, _ = self.graph.search(points.astype(np.float32), max(beam, self.k + 1))
+        found, _ = self.graph.search(points.astype(self.graph.kind), max(beam, self.k + 1))
         for query, point, places in zip(ids.tolist(), points.astype(np.float64), found):
             places = places[places >= 0]
             far = np.sqrt(((self.vectors[places].astype(np.float64) - point) ** 2).sum(axis=1))
@@ -225,9 +228,11 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, shard_
                         [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))],
                         ["query_id", "vec_id", "score"])
 
-    # A given number of partitions keeps shards apart, although their rows are few for the work they make.
+    # Shards go round the tasks in turn, so that none has two while another has none.
     tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = (stored.unionByName(asked).repartition(tasks, "size", "shard").sortWithinPartitions("size", "shard", "query")
+    found = (stored.unionByName(asked)
+             .repartitionById(tasks, F.pmod(F.hash("size") + F.col("shard"), F.lit(tasks)).cast("int"))
+             .sortWithinPartitions("size", "shard", "query")
              .mapInArrow(search, "query_id long, vec_id long, score double"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

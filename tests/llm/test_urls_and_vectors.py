@@ -67,3 +67,18 @@ def test_few_and_no_vectors(spark):
     df = spark.createDataFrame([(i, [rng.random(), 1.0]) for i in range(4)], "vec_id long, embedding array<double>")
     assert neighbour_graph.nearest_neighbours(df, df.vec_id == 0).count() == 3
     assert neighbour_graph.nearest_neighbours(df.limit(0), df.vec_id == 0).count() == 0
+
+
+def test_very_long_and_short_vectors_have_neighbours(spark):
+    rng = np.random.default_rng(2)
+    points = rng.normal(size=(300, 4))
+    points[100] *= 1e20
+    points[200:220] *= 1e-25
+    rows = [(i, p.tolist(), "x", 1) for i, p in enumerate(points)]
+    df = spark.createDataFrame([*rows, rows[7], (7, rows[8][1], None, None)], "vec_id long, embedding array<double>, rank string, shard int")
+    found = neighbour_graph.nearest_neighbours(df, df.vec_id % 100 == 0, k=400).collect()
+    points[7] = min(points[7].tolist(), points[8].tolist())  # of several vectors under one id the least counts
+    for q in (0, 100, 200):
+        far = np.sqrt(((points - points[q]) ** 2).sum(axis=1))
+        best = sorted((far[i], i) for i in range(300) if i != q)
+        assert sorted((r.score, r.vec_id) for r in found if r.query_id == q) == best
