@@ -27,6 +27,8 @@ UNDELIMITED_NUMBER = r"\b(\d{1,4})(?=\s)"
 # A whole token that reads as an integer, optionally with a fractional part
 # that is dropped; surrounding whitespace is allowed.
 LENIENT_INT = r"^\s*([+-]?\d+)(?:\.\d*)?\s*$"
+# A listed token that reads as an integer of at most nine digits, which always fits an int.
+SHORT_LISTED_INT = r"(?:^|,)\s*[+-]?\d{1,9}(?:\.\d*)?\s*(?:,|$)"
 # Everything up to and including the last comma and the whitespace after it.
 UP_TO_LAST_COMMA = r"(?s)^.*,\s*"
 # A single-quoted span, such as a ship name.
@@ -140,6 +142,17 @@ def item_ids(c: str | Column, literal_one: bool = False) -> Column:
     return F.transform(item_tokens(c, literal_one=literal_one), lenient_int)
 
 
+def lists_id(c: str | Column) -> Column:
+    """Whether a loss item lists any id, as :func:`item_ids` reads them.
+
+    One search settles nearly every text. Only those whose sole candidates have ten or more
+    digits, leading zeros included, have their tokens parsed, to see if one fits an int.
+    """
+    listed = normalize_conjunction(delimit_numbers(strip_brackets(c)))
+    return (F.when(listed.rlike(SHORT_LISTED_INT), True)
+            .when(listed.rlike(r"\d{10}"), F.exists(item_ids(c), lambda i: i.isNotNull())).otherwise(False))
+
+
 def first_status_word(c: str | Column, words: tuple[str, ...] = SUMMARY_LABELS,
                       other: str = "other") -> Column:
     """The word of ``words`` whose first occurrence in the text comes earliest.

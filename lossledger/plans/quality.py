@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossledger.functions.text import (SUMMARY_LABELS, first_status_word, item_ids, lenient_int,
+from lossledger.functions.text import (SUMMARY_LABELS, first_status_word, lenient_int, lists_id,
                                        trim_blank)
 from lossledger.plans.context import LoadInput
 from lossledger.schema import REPORT_COLUMNS, TAG_COLUMNS
@@ -41,9 +41,7 @@ def duplicate_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def unparsed_item_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted rows whose item text yields no id: quarantined instead of dropped."""
     rows = LoadInput(spark, data_dir).rows
-    ids = item_ids(trim_blank("loss_item"))
-    has_id = F.exists(ids, lambda i: i.isNotNull())
-    out = rows.where(F.col("loss_item").isNull() | ~has_id)
+    out = rows.where(F.col("loss_item").isNull() | ~lists_id(trim_blank("loss_item")))
     return out.select(*TAG_COLUMNS, "landing_id", trim_blank("category_name").alias("category_name"),
                       trim_blank("type_name").alias("type_name"), "loss_item",
                       F.when(F.col("loss_item").isNull(), F.lit("null")).otherwise(F.lit("no_id")).alias("reason"))

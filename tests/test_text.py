@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
-from lossledger.functions.text import (first_status_word, item_status, labelled_count, leading_total,
-                                       lenient_int, trim_blank, url_host)
+from lossledger.functions.text import (first_status_word, item_ids, item_status, labelled_count, leading_total,
+                                       lenient_int, lists_id, trim_blank, url_host)
 from lossledger.plans.items import parsed_items
 
 # (loss_item, ids, status) — ids in listing order; None status means no row.
@@ -110,3 +112,15 @@ def test_status_word_and_host(spark):
 def test_item_status_keeps_trailing_blank(spark):
     df = spark.createDataFrame([("2, sunk 'Aurora'",)], "t string")
     assert df.select(item_status("t")).first()[0] == "sunk "
+
+
+def test_texts_list_an_id_where_their_tokens_hold_one(spark):
+    draw = random.Random(5)
+    parts = ["1", "12345", "2147483647", "2147483648", "0000000000007", "1.5", ".5", "-3", "+4", "1-3", ",", ", ", " ", "\n",
+             "and", "(", ")", "lost", "'"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 6))) for _ in range(4000)]
+    df = spark.createDataFrame([(t,) for t in [*texts, *[t for t, _, _ in ITEM_CASES if t]]], "v string")
+    parsed = F.exists(item_ids("v"), lambda i: i.isNotNull())
+    both = df.select("v", lists_id("v").alias("found"), parsed.alias("parsed")).collect()
+    assert {r["parsed"] for r in both} == {True, False}
+    assert [r for r in both if r["found"] != r["parsed"]] == []
