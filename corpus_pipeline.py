@@ -4,6 +4,10 @@ Each stage takes what the one before kept and is written as Parquet to the
 session's shared checkpoint folder before the next one reads it, so a lost executor costs one
 stage's tasks at most.
 
+Documents without text, or with too little of it, go in the first stage. A NULL language or
+source is a value like any other, repeated rows are near duplicates of each other, and
+further columns, whatever their names, stay until packing. No documents give no sequences.
+
     spark-submit --py-files lossledger.zip corpus_pipeline.py <folder with documents.parquet> <output folder>
 """
 
