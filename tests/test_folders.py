@@ -34,3 +34,15 @@ def test_summaries_of_many_snapshots_are_written_by_many_tasks(spark, scratch_di
     warehouse.replace_snapshots("summary", snapshots.withColumn("total", F.lit(1)), snapshots)
     assert warehouse.read("summary").count() == 40
     assert _writers(spark.read.schema(SUMMARY_SCHEMA).parquet(warehouse.path("summary"))) > 2
+
+
+def test_staged_rows_are_not_sorted(spark, small_dir, monkeypatch):
+    plans = []
+    load = LoadInput(spark, small_dir)
+    writer = type(spark.range(0).write)
+    monkeypatch.setattr(writer, "partitionBy", lambda self, *c: plans.append(c) or self)
+    load.stage()
+    assert not plans
+    plain = LoadInput(spark, small_dir)
+    assert load.rows.count() == plain.rows.count()
+    assert load.rejected_rows.count() == plain.tables.report_rows.count() - plain.rows.count() > 0
