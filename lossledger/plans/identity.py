@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lossledger.functions.text import item_status, item_tokens, lenient_int
+from lossledger.operators.dealing import deal_out
 from lossledger.operators.joins import match
 from lossledger.plans.context import LoadInput
 from lossledger.plans.items import ITEM_INPUT
@@ -86,13 +87,14 @@ def follow_losses(items: DataFrame) -> DataFrame:
     shared pages whose number of items changes, are followed by their list number.
     ``renumbered`` counts how often the number changed. Repeated rows count once.
     """
-    status = F.max("loss_type").alias("loss_type")
-    listed = items.groupBy("as_of", *EVIDENCE, "loss_id").agg(status)
-    sizes = listed.groupBy("as_of", *EVIDENCE).agg(F.count(F.lit(1)).alias("_n"))
-    steady = (sizes.where("proof is not null").groupBy(*EVIDENCE)
-              .agg((F.min("_n") == F.max("_n")).alias("_steady")).where("_steady"))
-    place = F.row_number().over(Window.partitionBy("as_of", *EVIDENCE).orderBy("loss_id"))
-    placed = (match(listed.withColumn("_place", place), steady, EVIDENCE, "left")
+    # All steps look at the items of one piece of evidence, so rows are dealt out by it once.
+    listed = (deal_out(items, *EVIDENCE).groupBy(*EVIDENCE, "as_of", "loss_id")
+              .agg(F.max("loss_type").alias("loss_type")))
+    cited = Window.partitionBy(*EVIDENCE, "as_of")
+    evidence = Window.partitionBy(*EVIDENCE)
+    steady = F.col("proof").isNotNull() & (F.min("_n").over(evidence) == F.max("_n").over(evidence))
+    placed = (listed.withColumns({"_place": F.row_number().over(cited.orderBy("loss_id")), "_n": F.count(F.lit(1)).over(cited)})
+              .withColumn("_steady", steady)
               .withColumn("followed_by", F.when(F.col("_steady"), "evidence").otherwise("number"))
               .withColumn("_place", F.when(F.col("_steady"), F.col("_place")).otherwise(F.col("loss_id"))))
     loss = (*EVIDENCE, "followed_by", "_place")
@@ -108,4 +110,6 @@ def follow_losses(items: DataFrame) -> DataFrame:
 
 def loss_identity_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reported loss followed through its party's snapshots, also where its list number shifts."""
-    return follow_losses(LoadInput(spark, data_dir).parsed())
+    load = LoadInput(spark, data_dir)
+    load.stage_landings()
+    return follow_losses(load.parsed())

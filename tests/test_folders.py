@@ -46,3 +46,9 @@ def test_staged_rows_are_not_sorted(spark, small_dir, monkeypatch):
     plain = LoadInput(spark, small_dir)
     assert load.rows.count() == plain.rows.count()
     assert load.rejected_rows.count() == plain.tables.report_rows.count() - plain.rows.count() > 0
+
+
+def test_losses_are_dealt_out_once(spark):
+    items = spark.createDataFrame([], "as_of string, loss_id int, loss_type string, "
+                                  + ", ".join(f"{c} string" for c in EVIDENCE))
+    assert _plan(follow_losses(items)).count("Exchange") == 1
