@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lossledger.operators.dealing import deal_out
 from lossledger.operators.joins import match
 from lossledger.plans.context import LoadInput
 from lossledger.plans.load import seeded_warehouse
 from lossledger.schema import LOSS_ITEM_COLUMNS, TAG_COLUMNS
+from lossledger.session import fresh_work_dir
 
 PARTY = ("conflict", "party")
 ENTRY = tuple(c for c in LOSS_ITEM_COLUMNS if c != "as_of")
@@ -18,11 +20,15 @@ def validity_runs(items: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Each distinct item row once per unbroken run of its party's snapshots that hold it equally often.
 
     ``snapshots`` adds those that hold no items. Places within a party are numbered on the
-    small table of snapshots; a run is where an entry's places follow each other.
+    small table of snapshots, which is written first, so that its size is known when it is
+    joined; a run is where an entry's places follow each other. Rows are dealt out by entry once.
     """
+    spark, path = items.sparkSession, fresh_work_dir(items.sparkSession, "places")
     dates = items.select(*TAG_COLUMNS).unionByName(snapshots.select(*TAG_COLUMNS)).distinct()
-    placed = dates.withColumn("_place", F.row_number().over(Window.partitionBy(*PARTY).orderBy("as_of")))
-    entries = match(items.groupBy(*LOSS_ITEM_COLUMNS).agg(F.count(F.lit(1)).alias("copies")), placed, TAG_COLUMNS)
+    numbered = dates.withColumn("_place", F.row_number().over(Window.partitionBy(*PARTY).orderBy("as_of")))
+    numbered.write.parquet(path)
+    placed = match(items, spark.read.schema(numbered.schema).parquet(path), TAG_COLUMNS)
+    entries = deal_out(placed, *ENTRY).groupBy(*ENTRY, "as_of", "_place").agg(F.count(F.lit(1)).alias("copies"))
     number = F.row_number().over(Window.partitionBy(*ENTRY, "copies").orderBy("_place"))
     return (entries.withColumn("_run", F.col("_place") - number).groupBy(*ENTRY, "copies", "_run")
             .agg(F.min("as_of").alias("valid_from"), F.max("as_of").alias("valid_to"), F.count(F.lit(1)).alias("snapshots"))

@@ -52,3 +52,10 @@ def test_losses_are_dealt_out_once(spark):
     items = spark.createDataFrame([], "as_of string, loss_id int, loss_type string, "
                                   + ", ".join(f"{c} string" for c in EVIDENCE))
     assert _plan(follow_losses(items)).count("Exchange") == 1
+
+
+def test_entries_are_dealt_out_once(spark, scratch_dir):
+    types = {"loss_id": "int", "proof_id": "bigint"}
+    spark.createDataFrame([], ", ".join(f"{c} {types.get(c, 'string')}" for c in LOSS_ITEM_COLUMNS)).write.parquet(f"{scratch_dir}/items")
+    runs = validity_runs(spark.read.parquet(f"{scratch_dir}/items"), _snapshots(spark, 3).select(*TAG_COLUMNS))
+    assert _plan(runs).count("Exchange hashpartitioning") == 1
