@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lossledger.functions.text import (SUMMARY_LABELS, first_status_word, lenient_int, lists_id,
                                        trim_blank)
+from lossledger.operators.dealing import deal_out
 from lossledger.plans.context import LoadInput
 from lossledger.schema import REPORT_COLUMNS, TAG_COLUMNS
 from lossledger.sources.tables import Inputs
@@ -32,9 +33,13 @@ def snapshot_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report lines occurring more than once in the same landing, with their copies."""
-    rows = Inputs(spark, data_dir).report_rows
-    return (rows.groupBy("landing_id", *REPORT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """Report lines occurring more than once in the same landing, with their copies.
+
+    Nearly all lines differ, so they are dealt out before they are counted: counting first in
+    the tasks that read them would hold each task's whole share of the input in memory.
+    """
+    rows = Inputs(spark, data_dir).report_rows.select("landing_id", *REPORT_COLUMNS)
+    return (deal_out(rows, "landing_id", *REPORT_COLUMNS).groupBy("landing_id", *REPORT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2))
 
 

@@ -48,6 +48,11 @@ def test_staged_rows_are_not_sorted(spark, small_dir, monkeypatch):
     assert load.rejected_rows.count() == plain.tables.report_rows.count() - plain.rows.count() > 0
 
 
+def test_repeated_lines_are_dealt_out_before_they_are_counted(spark, small_dir):
+    plan = _plan(duplicate_report_rows(spark, small_dir))
+    assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
+
+
 def test_losses_are_dealt_out_once(spark):
     items = spark.createDataFrame([], "as_of string, loss_id int, loss_type string, "
                                   + ", ".join(f"{c} string" for c in EVIDENCE))
