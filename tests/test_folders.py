@@ -36,6 +36,13 @@ def test_summaries_of_many_snapshots_are_written_by_many_tasks(spark, scratch_di
     assert _writers(spark.read.schema(SUMMARY_SCHEMA).parquet(warehouse.path("summary"))) > 2
 
 
+def test_exported_folders_are_written_by_many_tasks(spark, scratch_dir):
+    snapshots = _snapshots(spark, 40)
+    back = export_table(scratch_dir, "summary", snapshots.withColumn("total", F.lit(1)), snapshots)
+    assert back.count() == 40
+    assert _writers(spark.read.text(f"{scratch_dir}/summary")) > 2
+
+
 def test_staged_rows_are_not_sorted(spark, small_dir, monkeypatch):
     plans = []
     load = LoadInput(spark, small_dir)
