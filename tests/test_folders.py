@@ -60,6 +60,12 @@ def test_repeated_lines_are_dealt_out_before_they_are_counted(spark, small_dir):
     assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
 
 
+def test_fingerprints_are_dealt_out_before_they_are_counted(spark):
+    rows = spark.range(100).select((F.col("id") % 2).alias("g"), "id")
+    plan = _plan(sample_per_group(rows, ["g"], 3, 1))
+    assert "REPARTITION_BY_NUM" in plan
+
+
 def test_losses_are_dealt_out_once(spark):
     items = spark.createDataFrame([], "as_of string, loss_id int, loss_type string, "
                                   + ", ".join(f"{c} string" for c in EVIDENCE))
