@@ -60,6 +60,11 @@ def test_repeated_lines_are_dealt_out_before_they_are_counted(spark, small_dir):
     assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
 
 
+def test_items_are_dealt_out_once(spark, small_dir):
+    plan = _plan(item_first_last_seen(spark, small_dir))
+    assert plan.count("Exchange hashpartitioning(conflict") == 1
+
+
 def test_fingerprints_are_dealt_out_before_they_are_counted(spark):
     rows = spark.range(100).select((F.col("id") % 2).alias("g"), "id")
     plan = _plan(sample_per_group(rows, ["g"], 3, 1))
