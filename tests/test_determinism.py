@@ -6,14 +6,14 @@ from collections import Counter
 
 import pytest
 
-from lossledger.plans import history, items, proofs, summary
+from lossledger.plans import history, jobs
 
 
 def _rows(df):
     return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in df.collect())
 
 
-@pytest.mark.parametrize("query", [proofs.proof_dictionary, items.loss_items, summary.category_summary,
+@pytest.mark.parametrize("query", [jobs.proof_dictionary, jobs.loss_items, jobs.category_summary,
                                    history.new_losses_per_snapshot])
 def test_same_result_with_other_partitioning(spark, small_dir, query):
     before = spark.conf.get("spark.sql.shuffle.partitions")
