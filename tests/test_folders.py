@@ -12,6 +12,7 @@ from lossledger.plans.sketches import sample_per_group
 from lossledger.plans.timeline import validity_runs
 from lossledger.schema import LOSS_ITEM_COLUMNS, SUMMARY_SCHEMA, TAG_COLUMNS
 from lossledger.sinks.export import export_table
+from lossledger.sinks.folders import sorted_shares
 from lossledger.sinks.warehouse import Warehouse
 
 
@@ -82,3 +83,18 @@ def test_entries_are_dealt_out_once(spark, scratch_dir):
     spark.createDataFrame([], ", ".join(f"{c} {types.get(c, 'string')}" for c in LOSS_ITEM_COLUMNS)).write.parquet(f"{scratch_dir}/items")
     runs = validity_runs(spark.read.parquet(f"{scratch_dir}/items"), _snapshots(spark, 3).select(*TAG_COLUMNS))
     assert _plan(runs).count("Exchange hashpartitioning") == 1
+
+
+def test_items_are_sorted_in_small_shares(spark, scratch_dir, monkeypatch):
+    key, seen = "spark.sql.adaptive.advisoryPartitionSizeInBytes", []
+    writer = type(spark.range(0).write)
+    write = writer.parquet
+    monkeypatch.setattr(writer, "parquet", lambda self, *a: seen.append(spark.conf.get(key)) or write(self, *a))
+    before, snapshots = spark.conf.get(key), _snapshots(spark, 3)
+    Warehouse(spark, f"{scratch_dir}/warehouse").replace_snapshots("loss_item", snapshots.withColumn("loss_id", F.lit(1)), snapshots)
+    assert seen == ["16m"] and spark.conf.get(key) == before
+    spark.conf.set(key, "32m")
+    with sorted_shares(spark):
+        assert spark.conf.get(key) == "16m"
+    assert spark.conf.get(key) == "32m"
+    spark.conf.unset(key)
