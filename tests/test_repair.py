@@ -12,6 +12,7 @@ from lossledger.plans.context import LoadInput
 from lossledger.plans.load import load_everywhere, seeded_warehouse
 from lossledger.plans.proofs import normal_url
 from lossledger.schema import SUMMARY_SCHEMA
+from lossledger.sinks import warehouse as warehouse_module
 from lossledger.sinks.export import export_table
 
 
@@ -50,6 +51,32 @@ def test_merging_proofs_twice_changes_nothing_more(spark, loaded):
     assert (_rows(warehouse.read("proofs")), _rows(warehouse.read("loss_item"))) == after
 
 
+def test_merging_proofs_leaves_items_where_they_are(spark, small_dir, monkeypatch):
+    store = seeded_warehouse(spark, small_dir)
+    first = store.read("proofs").where("proof like 'https%'").agg(F.min("id")).first()[0]
+    twin = store.read("proofs").where(F.col("id") == first).select((F.col("id") + 1_000_000).alias("id"), F.upper("proof").alias("proof"))
+    store.append_proofs(twin)
+    cited = store.read("loss_item").limit(3).withColumn("proof_id", F.lit(first + 1_000_000)).checkpoint()
+    store.replace_snapshots("loss_item", cited, cited)
+
+    def gather(*_):
+        raise AssertionError("rows that lie together were gathered again")
+
+    monkeypatch.setattr(warehouse_module, "gather_folders", gather)
+    store.merge_proofs(F.lower("proof"))
+    assert store.read("loss_item").where(F.col("proof_id") == first + 1_000_000).count() == 0
+    assert store.read("loss_item").where(F.col("proof_id") == first).count() >= 3
+
+
+def test_rows_left_by_a_withdrawal_are_not_shuffled_to_find_them(spark, loaded, monkeypatch):
+    warehouse, load = loaded
+    plans = []
+    monkeypatch.setattr(warehouse, "add_proofs", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()))
+    monkeypatch.setattr(warehouse, "replace_snapshots", lambda *_: None)
+    repair.withdraw(warehouse, load, load.landings.select("landing_id").limit(2).checkpoint())
+    assert "BroadcastHashJoin [landing_id" in plans[0] and "SortMergeJoin" not in plans[0]
+
+
 def test_backfill_keeps_stored_rows_and_one_row_per_category(spark, small_dir):
     result = repair.summary_backfill(spark, small_dir).checkpoint()
     stored = LoadInput(spark, small_dir).tables.stored_summary
