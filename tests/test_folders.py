@@ -11,6 +11,7 @@ from lossledger.plans.quality import duplicate_report_rows
 from lossledger.plans.sketches import sample_per_group
 from lossledger.plans.timeline import validity_runs
 from lossledger.schema import LOSS_ITEM_COLUMNS, SUMMARY_SCHEMA, TAG_COLUMNS
+from lossledger.sinks import export
 from lossledger.sinks.export import export_table
 from lossledger.sinks.folders import sorted_shares
 from lossledger.sinks.warehouse import Warehouse
@@ -98,3 +99,15 @@ def test_items_are_sorted_in_small_shares(spark, scratch_dir, monkeypatch):
         assert spark.conf.get(key) == "16m"
     assert spark.conf.get(key) == "32m"
     spark.conf.unset(key)
+
+
+def test_rows_of_a_table_are_exported_where_they_are(spark, scratch_dir, monkeypatch):
+    def gather(*_):
+        raise AssertionError("rows that lie together were gathered again")
+
+    monkeypatch.setattr(export, "gather_folders", gather)
+    snapshots = _snapshots(spark, 4)
+    rows = snapshots.where("as_of < '2030-01-02'").withColumn("total", F.lit(1))
+    assert export_table(scratch_dir, "summary", rows, snapshots, gathered=True).count() == 2
+    headers = spark.read.text(f"{scratch_dir}/summary").where("value = 'as_of,conflict,party,total'")
+    assert headers.select("folder").distinct().count() == 4
