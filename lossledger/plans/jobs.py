@@ -2,7 +2,7 @@
 
 Each checks all file names and headers before it writes anything, sets the rows
 of rejected landings aside, writes its table and returns what it reads back.
-``Warehouse.load`` runs all of them on one staged copy of the input.
+``Warehouse.load`` runs all of them on the same input.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 
 
 def _started(spark: SparkSession, data_dir: str, dictionary: bool = False) -> tuple[Warehouse, LoadInput]:
-    """A new warehouse, if asked with the stored dictionary, and the staged input."""
+    """A new warehouse, if asked with the stored dictionary, and the checked input."""
     load = LoadInput(spark, data_dir)
     load.stage()
     warehouse = Warehouse(spark, fresh_work_dir(spark, "warehouse"))
@@ -39,7 +39,7 @@ def snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     landings with the reason (``LoadInput.rejected_rows``).
     """
     load = LoadInput(spark, data_dir)
-    load.stage()
+    load.stage(copy=True)
     return load.rows.select(*TAG_COLUMNS, "file_name", "landing_id", *REPORT_COLUMNS)
 
 
