@@ -8,6 +8,7 @@ from lossledger.plans.context import LoadInput
 from lossledger.plans.history import item_first_last_seen
 from lossledger.plans.identity import EVIDENCE, follow_losses
 from lossledger.plans.quality import duplicate_report_rows
+from lossledger.plans.serving import table_changes
 from lossledger.plans.sketches import sample_per_group
 from lossledger.plans.timeline import validity_runs
 from lossledger.schema import LOSS_ITEM_COLUMNS, SUMMARY_SCHEMA, TAG_COLUMNS
@@ -111,3 +112,10 @@ def test_rows_of_a_table_are_exported_where_they_are(spark, scratch_dir, monkeyp
     assert export_table(scratch_dir, "summary", rows, snapshots, gathered=True).count() == 2
     headers = spark.read.text(f"{scratch_dir}/summary").where("value = 'as_of,conflict,party,total'")
     assert headers.select("folder").distinct().count() == 4
+
+
+def test_changes_of_items_are_dealt_out_by_type(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 1), (None, 2)], "kind string, n int")
+    changes = table_changes(rows.limit(1), rows, ("kind",))
+    assert _plan(changes).count("Exchange hashpartitioning") == 1
+    assert {tuple(r) for r in changes.collect()} == {("insert", 1, "a", 1), ("insert", 1, None, 2)}
