@@ -102,6 +102,17 @@ def test_items_are_sorted_in_small_shares(spark, scratch_dir, monkeypatch):
     spark.conf.unset(key)
 
 
+def test_proofs_are_compared_in_small_shares(spark, scratch_dir, monkeypatch):
+    key, seen = "spark.sql.adaptive.advisoryPartitionSizeInBytes", []
+    frame = type(spark.range(0))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda self, *a: seen.append(spark.conf.get(key)) or checkpoint(self, *a))
+    before, warehouse = spark.conf.get(key), Warehouse(spark, f"{scratch_dir}/warehouse")
+    warehouse.create_missing()
+    assert warehouse.add_proofs(spark.createDataFrame([("a",), ("b",)], "proof string")) == (2, 2)
+    assert set(seen) == {"16m"} and spark.conf.get(key) == before
+
+
 def test_rows_of_a_table_are_exported_where_they_are(spark, scratch_dir, monkeypatch):
     def gather(*_):
         raise AssertionError("rows that lie together were gathered again")
